@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.operators import joins, reports
+from turnstile.operators import briefs, history, joins, measures, reports
+from turnstile.settings import DATA_AS_OF
 from turnstile.sources.star import load_star
 
 
@@ -80,3 +81,102 @@ def current_version_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exit_comments_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.exit_comments_join(load_star(spark, data_dir))
+
+
+# ---------------------------------------------------------------- row-level measures
+
+
+def exit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.exit_rows(load_star(spark, data_dir))
+
+
+def annual_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.annual_pay(load_star(spark, data_dir))
+
+
+def replacement_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.replacement_cost(load_star(spark, data_dir))
+
+
+def tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.tenure_band(load_star(spark, data_dir))
+
+
+def cut_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.cut_bins(load_star(spark, data_dir))
+
+
+def pay_band_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.pay_band_position(load_star(spark, data_dir))
+
+
+def risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.risk_flags(load_star(spark, data_dir))
+
+
+def rule_risk_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.rule_risk_tier(load_star(spark, data_dir))
+
+
+def raise_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.raise_recency(load_star(spark, data_dir))
+
+
+def hazard_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.hazard_score(load_star(spark, data_dir))
+
+
+# ---------------------------------------------------------------- history
+
+
+def month_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.calendar_like(load_star(spark, data_dir).date)
+
+
+def scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.scd2_history(load_star(spark, data_dir).compensation)
+
+
+def promotion_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.promotion_history(load_star(spark, data_dir).employee)
+
+
+def latest_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.latest_pay(load_star(spark, data_dir).compensation)
+
+
+def survey_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.survey_schedule(load_star(spark, data_dir).employee, DATA_AS_OF)
+
+
+def snapshot_expand(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = load_star(spark, data_dir)
+    return history.snapshot_expand(star.employee, star.date).select("EmployeeID", "DateID", "TenureMonths")
+
+
+def asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.asof_join(load_star(spark, data_dir))
+
+
+def stop_at_first_exit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.stop_at_first_exit(load_star(spark, data_dir).settled)
+
+
+def exit_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.exit_events(load_star(spark, data_dir))
+
+
+def regretted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.regretted_labels(load_star(spark, data_dir))
+
+
+def pay_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.pay_columns(load_star(spark, data_dir))
+
+
+def lookup_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.manager_quality(load_star(spark, data_dir))
+
+
+def recent_exit_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return briefs.recent_exit_comments(load_star(spark, data_dir))
