@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.operators import briefs, history, joins, measures, reports
+from turnstile.plans import load, publish
+from turnstile.schema import STAR_TABLES
+from turnstile.session import scratch_path
 from turnstile.settings import DATA_AS_OF
-from turnstile.sources.star import load_star
+from turnstile.sources import quality
+from turnstile.sources.star import load_star, read_table
 
 
 # ---------------------------------------------------------------- reports
@@ -180,3 +184,42 @@ def lookup_default(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_exit_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return briefs.recent_exit_comments(load_star(spark, data_dir))
+
+
+# ---------------------------------------------------------------- loading, checks and publishing
+
+
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict:
+    return {name: read_table(spark, data_dir, name) for name in STAR_TABLES}
+
+
+def pk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.pk_violations(_raw_tables(spark, data_dir))
+
+
+def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.fk_orphans(_raw_tables(spark, data_dir))
+
+
+def star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.load_star_tables(spark, data_dir, scratch_path(spark, "star"))
+
+
+def attrition_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.refresh_reports(spark, load_star(spark, data_dir), scratch_path(spark, "reports"))
+
+
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.register_views(spark, load_star(spark, data_dir))
+
+
+def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.dataset_summary(load_star(spark, data_dir))
+
+
+def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.export_settled_csv(spark, load_star(spark, data_dir), scratch_path(spark, "fact-csv"))
+
+
+def monthly_snapshot_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.build_monthly_snapshot(spark, load_star(spark, data_dir), scratch_path(spark, "snapshot"))
