@@ -280,3 +280,13 @@ def high_risk_rows(star: Star, as_of: dt.date = DATA_AS_OF, rules: RiskRules = R
 def vw_high_risk_employees(star: Star, as_of: dt.date = DATA_AS_OF) -> DataFrame:
     """Every active employee-month with store, manager, pay band, seven flags, count and rule tier (all tiers)."""
     return high_risk_rows(star, as_of)
+
+
+def approx_team_size(star: Star, relative_error: float = 0.01) -> DataFrame:
+    """Approximate distinct team members per manager (HyperLogLog++), for dashboard-scale rollups.
+
+    One pass with fixed-size sketches per manager and no distinct shuffle;
+    the relative standard error is ``relative_error``.
+    """
+    rows = with_manager(star.settled.select("EmployeeID", "ManagerID"), star.employee)
+    return rows.groupBy("ManagerID").agg(F.approx_count_distinct("EmployeeID", relative_error).alias("team_size_approx"))

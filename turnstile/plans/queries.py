@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.operators import briefs, history, joins, measures, reports
-from turnstile.plans import load, publish
+from turnstile.operators import briefs, features, history, joins, measures, profile, reports
+from turnstile.operators import model as model_ops
+from turnstile.plans import load, modeling, publish
 from turnstile.schema import STAR_TABLES
 from turnstile.session import scratch_path
-from turnstile.settings import DATA_AS_OF
+from turnstile.settings import DATA_AS_OF, ServingDefaults
 from turnstile.sources import quality
 from turnstile.sources.star import load_star, read_table
 
@@ -223,3 +224,115 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_snapshot_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.build_monthly_snapshot(spark, load_star(spark, data_dir), scratch_path(spark, "snapshot"))
+
+
+# ---------------------------------------------------------------- features and model
+
+
+def _training(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.training_table(load_star(spark, data_dir))
+
+
+def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training(spark, data_dir)
+
+
+def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _training(spark, data_dir)
+    return features.label_encode(rows, features.Preprocessing(codes=features.fit_codes(rows)))
+
+
+def clip_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _training(spark, data_dir)
+    return features.clip_quantile(rows, features.fit_preprocessing(rows))
+
+
+def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _training(spark, data_dir)
+    return features.impute_median(rows, features.fit_preprocessing(rows))
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _training(spark, data_dir)
+    return features.feature_matrix(rows, features.fit_preprocessing(rows))
+
+
+def approx_overtime_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.approx_overtime_cap(_training(spark, data_dir))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.split_rows(_training(spark, data_dir)).select("EmploymentSK", "CompensationID", "split")
+
+
+def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    train = modeling.split_rows(_training(spark, data_dir)).where("split = 'train'")
+    return features.balanced_weights(train).select("EmploymentSK", "CompensationID", "AttritionFlag", "weight")
+
+
+def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, _, model = modeling.fit_on_split(spark, load_star(spark, data_dir), scratch_path(spark, "forest"))
+    return model_ops.tree_summary(spark, model)
+
+
+def predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, test, model = modeling.fit_on_split(spark, load_star(spark, data_dir), scratch_path(spark, "forest"))
+    test = test.withColumn("label", test["AttritionFlag"].cast("int"))
+    return model.score(test, keep=("EmploymentSK", "CompensationID", "label"))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, _, model = modeling.fit_on_split(spark, load_star(spark, data_dir), scratch_path(spark, "forest"))
+    return model_ops.feature_importance(spark, model)
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.model_roundtrip(spark, load_star(spark, data_dir), scratch_path(spark, "model-roundtrip"))
+
+
+def attrition_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.train_and_publish(spark, load_star(spark, data_dir), scratch_path(spark, "exit-model"))
+
+
+def batch_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = load_star(spark, data_dir)
+    work = scratch_path(spark, "exit-model")
+    modeling.train_and_publish(spark, star, work)
+    return modeling.batch_score(spark, star, f"{work}/model", f"{work}/scores")
+
+
+def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = load_star(spark, data_dir)
+    prep = features.fit_preprocessing(features.training_table(star))
+    return features.serving_features(briefs.watchlist_feature_rows(star), prep, ServingDefaults().values)
+
+
+def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_nulls(_training(spark, data_dir).drop("EmploymentSK", "CompensationID"))
+
+
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.class_balance(_training(spark, data_dir))
+
+
+def rate_by_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.rate_by_driver(_training(spark, data_dir))
+
+
+def class_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.class_histogram(_training(spark, data_dir))
+
+
+# ---------------------------------------------------------------- briefs
+
+
+def retention_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return briefs.retention_prompts(briefs.latest_profiles(load_star(spark, data_dir)))
+
+
+def exit_digest_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return briefs.exit_digest_prompts(briefs.recent_exit_comments(load_star(spark, data_dir)))
+
+
+def approx_team_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_team_size(load_star(spark, data_dir))

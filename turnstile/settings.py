@@ -91,6 +91,9 @@ class ForestParams:
     test_fraction: float = 0.2
     feature_subset: str = "sqrt"
     max_bins: int = 32
+    # Each leaf keeps at least this share of the (class-balanced) training weight. Exits are
+    # rare, so unconstrained depth-10 trees memorise noise; a share scales with the data.
+    min_weight_fraction: float = 0.005
 
 
 # Feature order of the exit model.
