@@ -16,6 +16,7 @@ from turnstile.session import scratch_path
 from turnstile.settings import DATA_AS_OF, ServingDefaults
 from turnstile.sources import quality
 from turnstile.sources.star import load_star, read_table
+from turnstile.streaming import settle
 
 
 # ---------------------------------------------------------------- reports
@@ -336,3 +337,12 @@ def exit_digest_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_team_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_team_size(load_star(spark, data_dir))
+
+
+# ---------------------------------------------------------------- incremental maintenance
+
+
+def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact = read_table(spark, data_dir, "fact_employment")
+    store = settle.SettledStore(spark, scratch_path(spark, "settled-store"))
+    return settle.incremental_merge(store, fact, settle.delivery_batches(fact, "quarter"))
