@@ -197,6 +197,7 @@ def test_scorecard_extremes(spark):
 
 
 def test_exit_digest_counts_blank_but_lists_real(spark):
+    # Made-up comments: one real sentence and one made only of white space.
     comments = spark.createDataFrame(
         [("Sales Floor", 1, "Pay was too low"), ("Sales Floor", 2, " \t\n")],
         "DepartmentName string, rank int, ExitInterviewText string",

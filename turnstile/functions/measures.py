@@ -120,6 +120,14 @@ def tenure_band_order(tenure: Column | str = "TenureMonths") -> Column:
     raise AssertionError("the last band must be open")
 
 
+# The profiling bins as a SQL expression over a tenure column ``{t}`` (for ``stack`` and SQL clients).
+TENURE_BIN_SQL = " ".join(
+    ["CASE"]
+    + [f"WHEN {{t}} > {lo} AND {{t}} <= {hi} THEN '{label}'" for lo, hi, label in zip(TENURE_BIN_EDGES[:-1], TENURE_BIN_EDGES[1:], TENURE_BIN_LABELS)]
+    + ["END"]
+)
+
+
 def cut_bins(value: Column | str, edges=TENURE_BIN_EDGES, labels=TENURE_BIN_LABELS) -> Column:
     """Right-closed bins ``(edge[i], edge[i+1]]``; values at or below the lowest edge, above the top or NULL give NULL."""
     v = _col(value)

@@ -1,10 +1,11 @@
 """History building: calendars, type-2 versions, schedules, snapshots and as-of lookups.
 
-All per-entity logic runs as windows partitioned by the entity key
-(``EmployeeID``), whose groups are bounded by months of history, so no group
-grows with the data set. The as-of lookup is one shuffle and one window:
-events and snapshot rows are unioned, ordered by date, and each snapshot
-takes the last event seen.
+Per-entity logic never sorts all of one employee's rows together: a
+dirty or placeholder key could hold a large share of a table. As-of lookups
+reduce events to the latest one per (employee, month) with map-side
+combine, carry it forward over at most one row per calendar month, and
+equi-join the resulting month grid to the snapshots. Type-2 versioning is a
+window over one employee's versions, which are few.
 """
 
 from __future__ import annotations
@@ -130,42 +131,47 @@ def snapshot_expand(employee: DataFrame, date: DataFrame, cols: Sequence[str] =
 # ---------------------------------------------------------------- as-of lookups
 
 
-def asof_attach(
-    rows: DataFrame,
-    events: DataFrame,
-    key: str,
-    row_date: str,
-    event_date: str,
-    event_order: str,
-    values: Sequence[str],
-    name: str,
-) -> DataFrame:
-    """Attach to each row the latest event of its key dated on or before the row's date.
-
-    Among events of the same date the greatest ``event_order`` wins. The
-    result column ``name`` is a struct of ``values`` (NULL without an event).
-    One shuffle on ``key`` and one ordered window; events on the row's own
-    date count because they sort before it.
+def month_visible(date_col: str) -> F.Column:
+    """The first month start on or after a date: from that snapshot on, an event dated then is known."""
+    d = F.col(date_col)
+    return F.when(F.dayofmonth(d) == 1, d).otherwise(F.add_months(F.trunc(d, "month"), 1))
+
+
+def asof_by_month(events: DataFrame, key: str, event_date: str, event_order: str, values: Sequence[str],
+                  months: tuple[dt.date, dt.date], name: str) -> DataFrame:
+    """Per key and month start, the latest event dated on or before that month start.
+
+    Returns ``(key, FullDate, name)`` where ``name`` is a struct of
+    ``event_order`` and ``values``, for every calendar month (``months`` is
+    the first and last month start) from the key's first event on. Among events of one date the greatest
+    ``event_order`` wins. Events are first reduced to the latest one per
+    (key, month) by an aggregation with map-side combine, so a key with very
+    many events costs one row per month; the per-key window that carries the
+    latest event forward then sees at most one row per calendar month.
     """
+    first_month, last_month = months
     payload = F.struct(F.col(event_order).alias(event_order), *[F.col(v).alias(v) for v in values])
-    ev = events.select(
-        F.col(key).alias("_k"), F.col(event_date).alias("_t"), F.lit(0).alias("_kind"), F.col(event_order).cast("long").alias("_o"),
-        payload.alias("_payload"),
+    rank = F.struct(F.col(event_date), F.col(event_order))
+    monthly = (
+        events.where(F.col(key).isNotNull() & F.col(event_date).isNotNull())
+        .withColumn("_m", F.greatest(month_visible(event_date), F.lit(first_month)))
+        .where(F.col("_m") <= F.lit(last_month))
+        .groupBy(key, "_m")
+        .agg(F.max_by(payload, rank).alias(name))
     )
-    left = rows.select(
-        F.col(key).alias("_k"), F.col(row_date).alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_o"),
-        F.lit(None).cast(ev.schema["_payload"].dataType).alias("_payload"), F.struct(*rows.columns).alias("_row"),
-    )
-    both = left.unionByName(ev, allowMissingColumns=True)
-    w = Window.partitionBy("_k").orderBy("_t", "_kind", "_o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    found = both.withColumn(name, F.last("_payload", ignorenulls=True).over(w)).where(F.col("_kind") == 1)
-    return found.select("_row.*", name)
+    w = Window.partitionBy(key).orderBy("_m")
+    until = F.coalesce(F.add_months(F.lead("_m").over(w), -1), F.lit(last_month))
+    spans = monthly.withColumn("_until", until)
+    grid = spans.select(key, name, F.explode(F.sequence("_m", "_until", F.expr("INTERVAL 1 MONTH"))).alias("FullDate"))
+    return grid
 
 
 def asof_join(star: Star, default: str = DEFAULT_ENGAGEMENT) -> DataFrame:
     """Engagement of each settled employee-month's latest survey on or before the month start (3.50 without one)."""
+    bounds = calendar_bounds(star.date)
     rows = with_month(star.settled.select("EmploymentSK", "EmployeeID", "SnapshotDateID"), star.date)
-    found = asof_attach(rows, star.survey, "EmployeeID", "FullDate", "SurveyDate", "SurveyID", ["EngagementScore"], "survey")
+    latest = asof_by_month(star.survey, "EmployeeID", "SurveyDate", "SurveyID", ["EngagementScore"], bounds, "survey")
+    found = rows.join(latest, on=["EmployeeID", "FullDate"], how="left")
     return found.select(
         "EmploymentSK",
         F.col("survey.SurveyID").alias("survey_id"),
@@ -179,10 +185,19 @@ def asof_join(star: Star, default: str = DEFAULT_ENGAGEMENT) -> DataFrame:
 
 
 def stop_at_first_exit(settled: DataFrame) -> DataFrame:
-    """Drop every employee-month after the employee's first exit month."""
-    first_exit = F.min(F.when(F.col("AttritionFlag"), F.col("SnapshotDateID"))).over(Window.partitionBy("EmployeeID"))
-    kept = settled.withColumn("_first_exit", first_exit)
-    return kept.where(F.col("_first_exit").isNull() | (F.col("SnapshotDateID") <= F.col("_first_exit"))).drop("_first_exit")
+    """Drop every employee-month after the employee's first exit month.
+
+    The first exit per employee is an aggregation (map-side combine), joined
+    back on the employee key; no employee's rows are sorted together.
+    """
+    first_exit = (
+        settled.where(F.col("AttritionFlag"))
+        .groupBy("EmployeeID")
+        .agg(F.min("SnapshotDateID").alias("_first_exit"))
+    )
+    kept = settled.join(first_exit, on="EmployeeID", how="left")
+    kept = kept.where(F.col("_first_exit").isNull() | (F.col("SnapshotDateID") <= F.col("_first_exit")))
+    return kept.select(*settled.columns)
 
 
 def _regretted(rating: str = "PerformanceRating", reason: str = "ExitReasonCategory") -> tuple:
@@ -238,43 +253,25 @@ def monthly_snapshot(star: Star, default_engagement: str = DEFAULT_ENGAGEMENT) -
     One row per employee and month start from hire up to the month of the
     earliest exit interview date (or the calendar's end), with tenure, the
     latest scored survey and the pay version in force, and the exit flag in
-    the exit month.
+    the exit month. The survey and pay lookups are month grids joined on
+    (employee, month), so no employee's events are sorted with the snapshot.
     """
+    bounds = calendar_bounds(star.date)
     first_exit = star.exit_interview.groupBy("EmployeeID").agg(F.trunc(F.min("ExitDate"), "month").alias("_exit_month"))
     months = snapshot_expand(star.employee, star.date).join(first_exit, on="EmployeeID", how="left")
     months = months.where(F.col("_exit_month").isNull() | (F.col("FullDate") <= F.col("_exit_month")))
-    months = months.select("EmployeeID", "DateID", "FullDate", "TenureMonths", "_exit_month")
-
-    surveys = star.survey.where(F.col("EngagementScore").isNotNull()).select(
-        "EmployeeID", F.col("SurveyDate").alias("_d"), F.lit(0).alias("_src"), F.col("SurveyID").alias("_id"),
-        F.col("EngagementScore").alias("_score"), F.lit(None).cast("decimal(12,2)").alias("_pay"),
-    )
-    pays = star.compensation.select(
-        "EmployeeID", F.col("EffectiveDate").alias("_d"), F.lit(1).alias("_src"), F.col("CompensationID").alias("_id"),
-        F.lit(None).cast("decimal(4,2)").alias("_score"), F.col("PayRate").alias("_pay"),
-    )
-    snaps = months.select(
-        "EmployeeID", F.col("FullDate").alias("_d"), F.lit(2).alias("_src"), F.lit(None).cast("long").alias("_id"),
-        F.lit(None).cast("decimal(4,2)").alias("_score"), F.lit(None).cast("decimal(12,2)").alias("_pay"),
-        "DateID", "TenureMonths", "_exit_month",
-    )
-    both = snaps.unionByName(surveys, allowMissingColumns=True).unionByName(pays, allowMissingColumns=True)
-    w = Window.partitionBy("EmployeeID").orderBy("_d", "_src", "_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    survey_struct = F.when(F.col("_src") == 0, F.struct(F.col("_score").alias("score")))
-    pay_struct = F.when(F.col("_src") == 1, F.struct(F.col("_pay").alias("pay")))
-    found = (
-        both.withColumn("_survey", F.last(survey_struct, ignorenulls=True).over(w))
-        .withColumn("_version", F.last(pay_struct, ignorenulls=True).over(w))
-        .where(F.col("_src") == 2)
-    )
+    scored = star.survey.where(F.col("EngagementScore").isNotNull())
+    surveys = asof_by_month(scored, "EmployeeID", "SurveyDate", "SurveyID", ["EngagementScore"], bounds, "_survey")
+    pays = asof_by_month(star.compensation, "EmployeeID", "EffectiveDate", "CompensationID", ["PayRate"], bounds, "_version")
+    found = months.join(surveys, on=["EmployeeID", "FullDate"], how="left").join(pays, on=["EmployeeID", "FullDate"], how="left")
     return found.select(
         (F.col("EmployeeID") * 100 + F.col("DateID")).alias("EmploymentSK"),
         "EmployeeID",
         F.col("DateID").alias("SnapshotDateID"),
         "TenureMonths",
-        F.coalesce(F.col("_survey.score"), F.lit(default_engagement).cast("decimal(4,2)")).alias("EngagementScore"),
-        F.col("_version.pay").alias("PayRate"),
-        F.coalesce(F.col("_d") == F.col("_exit_month"), F.lit(False)).alias("AttritionFlag"),
+        F.coalesce(F.col("_survey.EngagementScore"), F.lit(default_engagement).cast("decimal(4,2)")).alias("EngagementScore"),
+        F.col("_version.PayRate").alias("PayRate"),
+        F.coalesce(F.col("FullDate") == F.col("_exit_month"), F.lit(False)).alias("AttritionFlag"),
     )
 
 
@@ -284,6 +281,15 @@ def lookup_default(rows: DataFrame, lookup: DataFrame, key: str, value: str, def
     return joined.withColumn(value, F.coalesce(F.col(value), F.lit(default)))
 
 
+def manager_quality_by_manager(star: Star) -> DataFrame:
+    """Quality score in [0, 1] per manager: the mean manager-relationship score (1-5) given by their reports, rescaled."""
+    team = star.survey.where(F.col("ManagerRelationshipScore").isNotNull()).select("EmployeeID", "ManagerRelationshipScore")
+    team = team.join(star.employee.select("EmployeeID", "ManagerID").where(F.col("ManagerID").isNotNull()), on="EmployeeID")
+    return team.groupBy("ManagerID").agg(
+        ((F.avg(F.col("ManagerRelationshipScore").cast("double")) - 1.0) / 4.0).alias("manager_quality")
+    )
+
+
 def manager_quality(star: Star, default: float = 0.7) -> DataFrame:
     """Each employee's manager-quality score in [0, 1], 0.7 when there is none.
 
@@ -291,13 +297,10 @@ def manager_quality(star: Star, default: float = 0.7) -> DataFrame:
     given by the people who report to them, rescaled to 0-1. Employees with
     no manager, or whose manager has no scored responses, get the default.
     """
-    team = star.survey.where(F.col("ManagerRelationshipScore").isNotNull()).select("EmployeeID", "ManagerRelationshipScore")
-    team = team.join(star.employee.select("EmployeeID", "ManagerID").where(F.col("ManagerID").isNotNull()), on="EmployeeID")
-    quality = team.groupBy("ManagerID").agg(
-        ((F.avg(F.col("ManagerRelationshipScore").cast("double")) - 1.0) / 4.0).alias("manager_quality")
-    )
     rows = star.employee.select("EmployeeID", "ManagerID")
-    return lookup_default(rows, quality, "ManagerID", "manager_quality", default).select("EmployeeID", "ManagerID", "manager_quality")
+    return lookup_default(rows, manager_quality_by_manager(star), "ManagerID", "manager_quality", default).select(
+        "EmployeeID", "ManagerID", "manager_quality"
+    )
 
 
 def pay_columns(star: Star) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions import measures as M
+from turnstile.operators.history import lookup_default, manager_quality_by_manager
 from turnstile.operators.joins import with_current_pay, with_employee
 from turnstile.operators.reports import exits
 from turnstile.settings import DATA_AS_OF, RiskRules, Scorecard
@@ -94,3 +95,11 @@ def raise_recency(star: Star, as_of: dt.date = DATA_AS_OF) -> DataFrame:
 def hazard_score(star: Star, card: Scorecard = Scorecard()) -> DataFrame:
     """Monthly exit probability from the transparent logistic scorecard, per employee-month and pay version."""
     return scored_rows(star).select("EmploymentSK", "CompensationID", M.hazard(card).alias("hazard"))
+
+
+def hazard_with_manager_quality(star: Star, card: Scorecard = Scorecard()) -> DataFrame:
+    """The full scorecard: the month's manager quality (from their reports' survey scores, 0.7 when unknown) included."""
+    rows = lookup_default(scored_rows(star), manager_quality_by_manager(star), "ManagerID", "manager_quality",
+                          card.default_manager_quality)
+    return rows.select("EmploymentSK", "CompensationID", "manager_quality",
+                       M.hazard(card, manager_quality=F.col("manager_quality")).alias("hazard"))

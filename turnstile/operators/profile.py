@@ -53,13 +53,11 @@ def rate_by_driver(rows: DataFrame) -> DataFrame:
     drivers = rows.select(
         "AttritionFlag",
         _stack(
-            [("JobLevel", "JobLevel"), ("DeptTier", "DeptTier"), ("Region", "Region"), ("tenure_bin", "tenure_bin")],
+            [("JobLevel", "JobLevel"), ("DeptTier", "DeptTier"), ("Region", "Region"),
+             ("tenure_bin", M.TENURE_BIN_SQL.format(t="TenureMonths"))],
             ("driver", "value"),
         ),
-    ) if "tenure_bin" in rows.columns else None
-    if drivers is None:
-        rows = rows.withColumn("tenure_bin", M.cut_bins("TenureMonths"))
-        return rate_by_driver(rows)
+    )
     out = drivers.where(F.col("value").isNotNull()).groupBy("driver", "value").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("AttritionFlag")).alias("_exits")
     )

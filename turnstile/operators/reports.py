@@ -35,6 +35,17 @@ def exits(star: Star) -> DataFrame:
     return star.settled.where(F.col("AttritionFlag") == F.lit(True))
 
 
+def active_rows(star: Star) -> DataFrame:
+    """Settled employee-months flagged active (leavers' exit months included, as delivered)."""
+    return star.settled.where(F.col("IsActive") == F.lit(True))
+
+
+def latest_months(rows: DataFrame) -> DataFrame:
+    """Only each employee's latest snapshot month (current staff view); an aggregate joined back, no sort per employee."""
+    latest = rows.groupBy("EmployeeID").agg(F.max("SnapshotDateID").alias("SnapshotDateID"))
+    return rows.join(latest, on=["EmployeeID", "SnapshotDateID"], how="left_semi")
+
+
 def _counts(exits_col: str = "exits", regretted_col: str | None = None) -> list:
     aggs = [F.count(F.lit(1)).alias("headcount"), F.count_if(F.col("AttritionFlag")).alias(exits_col)]
     if regretted_col:
@@ -235,19 +246,26 @@ def vw_manager_clustering(star: Star, min_team: int = MIN_TEAM) -> DataFrame:
 SIX_FLAGS = tuple(n for n in M.RISK_FLAG_NAMES if n != "flag_low_pto_use")
 
 
-def watchlist_rows(star: Star) -> DataFrame:
+def watchlist_rows(star: Star, latest_only: bool = False) -> DataFrame:
     """Active settled employee-months with employee, department, store and current pay attached."""
-    rows = star.settled.where(F.col("IsActive") == F.lit(True))
+    rows = active_rows(star)
+    if latest_only:
+        rows = latest_months(rows)
+    # Both employee-keyed joins first, so a shuffled plan partitions the fact by EmployeeID once.
     rows = with_employee(rows, star.employee, ["FullName", "JobLevel", "EmploymentType", "CommuteDistanceKM"])
+    rows = with_current_pay(rows, star.current_pay)
     rows = with_department(rows, star.department)
-    rows = with_store(rows, star.store, ["StoreName", "Region", "StoreFormat"])
-    return with_current_pay(rows, star.current_pay)
+    return with_store(rows, star.store, ["StoreName", "Region", "StoreFormat"])
+
 
+def ranked_watchlist(star: Star, as_of: dt.date = DATA_AS_OF, rules: RiskRules = RiskRules(),
+                     latest_only: bool = False) -> DataFrame:
+    """Employee-month watchlist with six risk flags and their count, highest count and lowest engagement first.
 
-def ranked_watchlist(star: Star, as_of: dt.date = DATA_AS_OF, rules: RiskRules = RiskRules()) -> DataFrame:
-    """Employee-month watchlist with six risk flags and their count, highest count and lowest engagement first."""
+    ``latest_only`` keeps each employee's latest month only (a current-staff list).
+    """
     flags = M.risk_flags(as_of, rules)
-    rows = watchlist_rows(star)
+    rows = watchlist_rows(star, latest_only)
     out = rows.select(
         "EmploymentSK", "CompensationID", "EmployeeID", "FullName", "JobLevel", "EmploymentType", "DepartmentName", "Region",
         "TenureMonths", "PerformanceRating", "EngagementScore", "OvertimeHours", "CommuteDistanceKM",
@@ -260,10 +278,11 @@ def ranked_watchlist(star: Star, as_of: dt.date = DATA_AS_OF, rules: RiskRules =
     )
 
 
-def high_risk_rows(star: Star, as_of: dt.date = DATA_AS_OF, rules: RiskRules = RiskRules()) -> DataFrame:
+def high_risk_rows(star: Star, as_of: dt.date = DATA_AS_OF, rules: RiskRules = RiskRules(),
+                   latest_only: bool = False) -> DataFrame:
     """Watchlist rows with a known manager, all seven flags, their count and the rule tier."""
     flags = M.risk_flags(as_of, rules)
-    rows = with_manager(watchlist_rows(star), star.employee)
+    rows = with_manager(watchlist_rows(star, latest_only), star.employee)
     out = rows.select(
         "EmploymentSK", "CompensationID", "SnapshotDateID", "EmployeeID", "FullName", "JobLevel", "EmploymentType",
         "CommuteDistanceKM", "DepartmentName", "DeptTier", "StoreName", "Region", "manager_name", "TenureMonths",
@@ -277,9 +296,9 @@ def high_risk_rows(star: Star, as_of: dt.date = DATA_AS_OF, rules: RiskRules = R
     return out.withColumn("risk_tier", M.rule_tier("risk_flag_count", rules))
 
 
-def vw_high_risk_employees(star: Star, as_of: dt.date = DATA_AS_OF) -> DataFrame:
+def vw_high_risk_employees(star: Star, as_of: dt.date = DATA_AS_OF, latest_only: bool = False) -> DataFrame:
     """Every active employee-month with store, manager, pay band, seven flags, count and rule tier (all tiers)."""
-    return high_risk_rows(star, as_of)
+    return high_risk_rows(star, as_of, latest_only=latest_only)
 
 
 def approx_team_size(star: Star, relative_error: float = 0.01) -> DataFrame:

@@ -346,3 +346,14 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = read_table(spark, data_dir, "fact_employment")
     store = settle.SettledStore(spark, scratch_path(spark, "settled-store"))
     return settle.incremental_merge(store, fact, settle.delivery_batches(fact, "quarter"))
+
+
+# ---------------------------------------------------------------- added reports
+
+
+def hazard_with_manager_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.hazard_with_manager_quality(load_star(spark, data_dir))
+
+
+def current_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.ranked_watchlist(load_star(spark, data_dir), latest_only=True)
