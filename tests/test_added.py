@@ -33,3 +33,11 @@ def test_current_watchlist_keeps_latest_month(spark, medium_dir):
     assert got == sorted(map(tuple, want.collect()))
     per_employee = current.groupBy("EmployeeID").agg(F.countDistinct("EmploymentSK").alias("n"))
     assert per_employee.where("n > 1").count() == 0
+
+
+def test_current_watchlist_matches_reference_sql(spark, medium_dir):
+    from oracle import assert_matches_sql
+
+    from turnstile.operators.reports_sql import CURRENT_WATCHLIST_SQL
+
+    assert_matches_sql(reports.ranked_watchlist(load_star(spark, medium_dir), latest_only=True), CURRENT_WATCHLIST_SQL, medium_dir)

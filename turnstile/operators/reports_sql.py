@@ -266,3 +266,10 @@ WHERE f.IsActive
 """
 
 VW_HIGH_RISK_EMPLOYEES_SQL = f"SELECT *, {_TIER} AS risk_tier FROM ({HIGH_RISK_ROWS_SQL}) h"
+
+CURRENT_WATCHLIST_SQL = f"""
+WITH latest AS (SELECT EmployeeID, max(SnapshotDateID) AS m FROM {SETTLED_FACT} s WHERE IsActive GROUP BY EmployeeID)
+SELECT w.* FROM ({RANKED_WATCHLIST_SQL.replace("ORDER BY risk_flag_count DESC, f.EngagementScore ASC NULLS LAST", "")}) w
+JOIN {SETTLED_FACT} f2 ON f2.EmploymentSK = w.EmploymentSK
+JOIN latest l ON l.EmployeeID = f2.EmployeeID AND l.m = f2.SnapshotDateID
+"""
