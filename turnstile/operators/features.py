@@ -202,9 +202,11 @@ def stratified_split(rows: DataFrame, label: str = "AttritionFlag", test_fractio
 def balanced_weights(train: DataFrame, label: str = "AttritionFlag") -> DataFrame:
     """Row weight ``n / (k * n_class)`` over the training rows; each class's weights sum to ``n / k``."""
     per_class = train.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
-    totals = per_class.agg(F.sum("_nc").alias("_n"), F.count(F.lit(1)).alias("_k"))
-    factors = per_class.crossJoin(totals).select(
-        label, (F.col("_n").cast("double") / (F.col("_k").cast("double") * F.col("_nc").cast("double"))).alias("weight")
+    classes = Window.partitionBy()  # over the per-class counts: one row per class
+    factors = per_class.select(
+        label,
+        (F.sum("_nc").over(classes).cast("double")
+         / (F.count(F.lit(1)).over(classes).cast("double") * F.col("_nc").cast("double"))).alias("weight"),
     )
     return train.join(F.broadcast(factors), on=label, how="inner")
 

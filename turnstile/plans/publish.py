@@ -83,15 +83,23 @@ def register_views(spark: SparkSession, star: Star) -> DataFrame:
 
 
 def dataset_summary(star: Star) -> DataFrame:
-    """Headline counts: employees, settled snapshot rows, interviewed exits and regretted exits with shares."""
-    employees = star.employee.agg(F.count(F.lit(1)).alias("employees"))
-    facts = star.settled.agg(F.count(F.lit(1)).alias("fact_rows"))
-    exits = star.exit_interview.agg(
-        F.count(F.lit(1)).alias("exits"),
-        F.count_if(F.col("RegrettedExit")).alias("regretted_exits"),
-        F.count("RegrettedExit").alias("_known"),
+    """Headline counts: employees, settled snapshot rows, interviewed exits and regretted exits with shares.
+
+    The three tables are tagged and unioned on a single column, so one
+    aggregation pass with map-side combine produces the one-row summary.
+    """
+    tagged = (
+        star.employee.select(F.lit("employee").alias("_t"), F.lit(None).cast("boolean").alias("_r"))
+        .unionByName(star.settled.select(F.lit("fact").alias("_t"), F.lit(None).cast("boolean").alias("_r")))
+        .unionByName(star.exit_interview.select(F.lit("exit").alias("_t"), F.col("RegrettedExit").alias("_r")))
+    )
+    row = tagged.agg(
+        F.count_if(F.col("_t") == "employee").alias("employees"),
+        F.count_if(F.col("_t") == "fact").alias("fact_rows"),
+        F.count_if(F.col("_t") == "exit").alias("exits"),
+        F.count_if((F.col("_t") == "exit") & F.col("_r")).alias("regretted_exits"),
+        F.count(F.when(F.col("_t") == "exit", F.col("_r"))).alias("_known"),
     )
-    row = employees.crossJoin(facts).crossJoin(exits)
     return row.select(
         "employees", "fact_rows", "exits",
         F.try_divide(F.col("exits").cast("double"), F.col("employees").cast("double")).alias("exit_share"),
