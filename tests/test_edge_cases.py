@@ -254,3 +254,11 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     a = sorted(map(tuple, reports.vw_monthly_attrition_by_dept(star).collect()))
     b = sorted(map(tuple, reports.vw_monthly_attrition_by_dept(spread).collect()))
     assert a == b
+
+
+def test_scd2_history_same_day_versions(spark):
+    star = make_star(spark, dim_compensation=[pay(3, 7, D(2023, 3, 1)), pay(4, 7, D(2023, 3, 1)), pay(5, 8, D(2023, 1, 1))])
+    out = {r.CompensationID: r for r in history.scd2_history(star.compensation).collect()}
+    assert out[3].EndDate == D(2023, 2, 28) and out[3].IsCurrent is False
+    assert out[4].EndDate is None and out[4].IsCurrent is True
+    assert out[5].EndDate is None and out[5].IsCurrent is True

@@ -4,8 +4,8 @@ Per-entity logic never sorts all of one employee's rows together: a
 dirty or placeholder key could hold a large share of a table. As-of lookups
 reduce events to the latest one per (employee, month) with map-side
 combine, carry it forward over at most one row per calendar month, and
-equi-join the resulting month grid to the snapshots. Type-2 versioning is a
-window over one employee's versions, which are few.
+equi-join the resulting month grid to the snapshots. Type-2 versioning
+reduces versions to one row per employee and start day before its window.
 """
 
 from __future__ import annotations
@@ -61,14 +61,23 @@ def calendar_like(date: DataFrame) -> DataFrame:
 
 
 def scd2_history(changes: DataFrame, key: str = "EmployeeID", effective: str = "EffectiveDate", version: str = "CompensationID") -> DataFrame:
-    """Type-2 versions from change events: each ends the day before the next starts; the last is open and current."""
-    w = Window.partitionBy(key).orderBy(F.col(effective), F.col(version))
-    nxt = F.lead(effective).over(w)
-    return changes.select(
-        version, key, effective,
-        F.date_sub(nxt, 1).alias("EndDate"),
-        nxt.isNull().alias("IsCurrent"),
-    )
+    """Type-2 versions from change events: each ends the day before the next starts; the last is open and current.
+
+    Versions are ordered by start date, then version ID; of several versions
+    starting on one day, all but the last end the day before that day.
+    Versions are first reduced to one row per (key, start date) with
+    map-side combine, so the window that finds the next start sees at most
+    one row per calendar day of a key, however many versions the key has;
+    the result is equi-joined back to the versions.
+    """
+    days = changes.groupBy(key, effective).agg(F.max(version).alias("_last_of_day"))
+    w = Window.partitionBy(key).orderBy(effective)
+    days = days.withColumn("_next_start", F.lead(effective).over(w))
+    rows = changes.select(version, key, effective).join(days, on=[key, effective], how="inner")
+    last_of_day = F.col(version) == F.col("_last_of_day")
+    end = F.when(last_of_day, F.date_sub(F.col("_next_start"), 1)).otherwise(F.date_sub(F.col(effective), 1))
+    current = last_of_day & F.col("_next_start").isNull()
+    return rows.select(version, key, effective, end.alias("EndDate"), current.alias("IsCurrent"))
 
 
 def promotion_history(employee: DataFrame) -> DataFrame:
