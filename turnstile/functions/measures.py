@@ -109,17 +109,6 @@ def tenure_band(tenure: Column | str = "TenureMonths", numbered: bool = False) -
     raise AssertionError("the last band must be open")
 
 
-def tenure_band_order(tenure: Column | str = "TenureMonths") -> Column:
-    """Position (1-6) of the reporting band, for ordering bands."""
-    t = _col(tenure)
-    expr = None
-    for i, (upper, _) in enumerate(TENURE_BANDS, start=1):
-        if upper is None:
-            return expr.otherwise(F.lit(i))
-        expr = F.when(t < upper, F.lit(i)) if expr is None else expr.when(t < upper, F.lit(i))
-    raise AssertionError("the last band must be open")
-
-
 # The profiling bins as a SQL expression over a tenure column ``{t}`` (for ``stack`` and SQL clients).
 TENURE_BIN_SQL = " ".join(
     ["CASE"]

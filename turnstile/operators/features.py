@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from turnstile.functions import measures as M
 from turnstile.operators.joins import with_current_pay, with_department, with_employee, with_store
-from turnstile.settings import CATEGORICAL_FEATURES, DATA_AS_OF, FEATURE_NAMES, NUMERIC_FEATURES, ForestParams
+from turnstile.settings import CATEGORICAL_FEATURES, DATA_AS_OF, FEATURE_NAMES, NUMERIC_FEATURES
 from turnstile.sources.star import Star
 
 NULL_CATEGORY = "None"
@@ -46,13 +46,6 @@ def training_table(star: Star, as_of: dt.date = DATA_AS_OF) -> DataFrame:
     )
 
 
-TRAINING_COLUMNS = (
-    "EmployeeID", "TenureMonths", "PerformanceRating", "EngagementScore", "OvertimeHours", "PTOHoursUsed",
-    "AttritionFlag", "RegrettedAttritionFlag", "JobLevel", "EmploymentType", "CommuteDistanceKM", "DepartmentName",
-    "DeptTier", "Region", "StoreFormat", "pay_band_position", "months_since_last_raise",
-)
-
-
 # ---------------------------------------------------------------- fitted preprocessing
 
 
@@ -225,6 +218,3 @@ def serving_features(rows: DataFrame, prep: Preprocessing, defaults: dict) -> Da
         filled = filled.withColumn(name, F.coalesce(F.col(name).cast("double"), F.lit(float(value))))
     return filled.select("EmploymentSK", "CompensationID", prep.features_array().alias("features"))
 
-
-def params_summary(params: ForestParams) -> dict:
-    return {"numTrees": params.num_trees, "maxDepth": params.max_depth, "seed": params.seed}

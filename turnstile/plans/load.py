@@ -10,7 +10,6 @@ monthly reports and incremental merges prune to the months they touch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnstile.schema import STAR_SCHEMAS, STAR_TABLES
@@ -67,13 +66,3 @@ def load_star_tables(spark: SparkSession, src_dir: str, dst_dir: str) -> DataFra
     fk_orphans(loaded).write.mode("overwrite").parquet(table_path(dst_dir, "_keys/fk_orphans"))
     return spark.createDataFrame(counts, LOAD_REPORT)
 
-
-def load_report_counts(spark: SparkSession, dst_dir: str) -> DataFrame:
-    """Rows in each written key report (for monitoring a load)."""
-    parts = [
-        spark.read.parquet(table_path(dst_dir, f"_keys/{name}")).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("report"), "rows"
-        )
-        for name in ("pk_violations", "fk_orphans")
-    ]
-    return parts[0].unionByName(parts[1])
