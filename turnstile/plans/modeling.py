@@ -7,6 +7,7 @@ recomputes from that table) and keeps every pass reading the same rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,9 +43,11 @@ def fit_on_split(spark: SparkSession, star: Star, work_dir: str, params: ForestP
 def holdout_metrics(spark: SparkSession, model: ML.ExitModel, train: DataFrame, test: DataFrame) -> DataFrame:
     """ROC AUC, accuracy, precision and recall of exits on the held-out rows, plus the row counts."""
     scored = model.score(test.withColumn("label", F.col("AttritionFlag").cast("int")), keep=(*KEYS, "label"))
-    scored = scored.withColumnRenamed("attrition_probability", "probability")
+    # Both metrics read the same predictions; keep them (memory, spilling to disk) instead of scoring twice.
+    scored = scored.withColumnRenamed("attrition_probability", "probability").persist(StorageLevel.MEMORY_AND_DISK)
     auc = ML.roc_auc(spark, scored).first()["roc_auc"]
     report = {r["row_label"]: r for r in ML.classification_report(scored).collect()}
+    scored.unpersist()
     rows = [
         ("roc_auc", auc),
         ("accuracy", report["accuracy"]["f1"]),
