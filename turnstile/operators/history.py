@@ -317,10 +317,10 @@ def pay_columns(star: Star) -> DataFrame:
     rows = star.employee.select("EmployeeID", "JobLevel").join(
         star.current_pay.select("EmployeeID", "CompensationID", "PayRate", "PayBandMin", "PayBandMax"), on="EmployeeID"
     )
-    hourly = F.col("JobLevel").isin("Frontline", "Team Lead") & F.col("JobLevel").isNotNull()
+    hourly = F.coalesce(F.col("JobLevel").isin("Frontline", "Team Lead"), F.lit(False))
     derived = F.when(hourly, F.lit("Hourly")).otherwise(F.lit("Salaried"))
     return rows.select(
         "EmployeeID", "CompensationID", derived.alias("derived_type"), "PayBandMin", "PayBandMax",
         F.when(hourly, F.col("PayRate")).cast("decimal(12,2)").alias("HourlyRate"),
-        F.when(~hourly | F.col("JobLevel").isNull(), F.round(F.col("PayRate") / F.lit(12), 2)).cast("decimal(12,2)").alias("MonthlySalary"),
+        F.when(~hourly, F.round(F.col("PayRate") / F.lit(12), 2)).cast("decimal(12,2)").alias("MonthlySalary"),
     )
