@@ -22,7 +22,7 @@ from turnstile.llm.tables import table
 from turnstile.llm.words import mix
 
 #: Edges after which a task starts a new lattice, so that its memory stays bounded.
-LATTICE_EDGES = 3_000_000
+LATTICE_EDGES = 1_000_000
 _BATCH_UNITS = 300_000
 
 

@@ -17,7 +17,7 @@ from turnstile.llm.pieces import Vocabulary, load_vocabulary, units
 from turnstile.llm.tables import table
 
 #: Nodes after which a task starts a new trie, so that its memory stays bounded.
-TRIE_NODES = 1_000_000
+TRIE_NODES = 500_000
 
 
 class CountTrie(dict):
