@@ -23,16 +23,21 @@ def test_full_scorecard_bounds_and_agreement(spark, medium_dir):
     assert bad.count() == 0
 
 
-def test_current_watchlist_keeps_latest_month(spark, medium_dir):
-    star = load_star(spark, medium_dir)
-    current = reports.ranked_watchlist(star, latest_only=True)
-    full = reports.ranked_watchlist(star).join(star.settled.select("EmploymentSK", "SnapshotDateID"), on="EmploymentSK")
-    newest = reports.active_rows(star).groupBy("EmployeeID").agg(F.max("SnapshotDateID").alias("SnapshotDateID"))
-    want = full.join(newest, on=["EmployeeID", "SnapshotDateID"], how="left_semi").drop("SnapshotDateID")
-    got = sorted(map(tuple, current.select(*want.columns).collect()))
-    assert got == sorted(map(tuple, want.collect()))
-    per_employee = current.groupBy("EmployeeID").agg(F.countDistinct("EmploymentSK").alias("n"))
-    assert per_employee.where("n > 1").count() == 0
+def test_current_staff_has_no_leavers(spark, small_dir):
+    """Made-up months: 1 stays, 2 left in the newest month, 3 left before, 4 left but has one row too many."""
+    star = load_star(spark, small_dir)
+    months = {1: [(59, False), (60, False)], 2: [(59, False), (60, True)], 3: [(58, True)], 4: [(59, True), (60, False)]}
+    rows = [(e * 100 + m, e, m, left) for e, seen in months.items() for m, left in seen]
+    fact = spark.createDataFrame(rows, "EmploymentSK long, EmployeeID long, SnapshotDateID long, AttritionFlag boolean")
+    assert [r["EmploymentSK"] for r in reports.current_staff(star.with_settled(fact)).collect()] == [160]
+
+
+def test_exit_reasons_match_reference_sql(spark, medium_dir):
+    from oracle import assert_matches_sql
+
+    from turnstile.operators.reports_sql import EXIT_REASONS_SQL
+
+    assert assert_matches_sql(reports.exit_reasons_by_department(load_star(spark, medium_dir)), EXIT_REASONS_SQL, medium_dir)
 
 
 def test_current_watchlist_matches_reference_sql(spark, medium_dir):
@@ -40,4 +45,4 @@ def test_current_watchlist_matches_reference_sql(spark, medium_dir):
 
     from turnstile.operators.reports_sql import CURRENT_WATCHLIST_SQL
 
-    assert_matches_sql(reports.ranked_watchlist(load_star(spark, medium_dir), latest_only=True), CURRENT_WATCHLIST_SQL, medium_dir)
+    assert_matches_sql(reports.ranked_watchlist(load_star(spark, medium_dir), current_only=True), CURRENT_WATCHLIST_SQL, medium_dir)

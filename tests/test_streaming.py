@@ -26,6 +26,23 @@ def test_incremental_merge_resumes_after_stop(spark, small_dir, scratch):
     assert_matches_sql(result, SETTLED_SQL, small_dir)
 
 
+def test_incremental_merge_resumes_with_another_split(spark, small_dir, scratch):
+    fact = read_table(spark, small_dir, "fact_employment")
+    store = SettledStore(spark, f"{scratch}/store")
+    incremental_merge(store, fact, delivery_batches(fact, "quarter"), stop_after=4)
+    result = incremental_merge(store, fact, delivery_batches(fact, "year"))
+    assert_matches_sql(result, SETTLED_SQL, small_dir)
+
+
+def test_incremental_merge_takes_deliveries_that_arrive_later_in_the_newest_batch(spark, small_dir, scratch):
+    fact = read_table(spark, small_dir, "fact_employment")
+    store = SettledStore(spark, f"{scratch}/store")
+    early = fact.where("LoadedAt < '2025-08-15'")
+    incremental_merge(store, early, delivery_batches(early, "year"))
+    result = incremental_merge(store, fact, delivery_batches(fact, "year"))
+    assert_matches_sql(result, SETTLED_SQL, small_dir)
+
+
 def test_merging_a_batch_again_changes_nothing(spark, small_dir, scratch):
     fact = read_table(spark, small_dir, "fact_employment")
     batches = delivery_batches(fact, "year")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions import measures as M
@@ -40,10 +40,29 @@ def active_rows(star: Star) -> DataFrame:
     return star.settled.where(F.col("IsActive") == F.lit(True))
 
 
-def latest_months(rows: DataFrame) -> DataFrame:
-    """Only each employee's latest snapshot month (current staff view); an aggregate joined back, no sort per employee."""
-    latest = rows.groupBy("EmployeeID").agg(F.max("SnapshotDateID").alias("SnapshotDateID"))
-    return rows.join(latest, on=["EmployeeID", "SnapshotDateID"], how="left_semi")
+def current_staff(star: Star) -> DataFrame:
+    """The newest month's rows of people who have not left in any month."""
+    newest = star.settled.agg(F.max("SnapshotDateID").alias("SnapshotDateID"))
+    rows = star.settled.join(F.broadcast(newest), on="SnapshotDateID", how="left_semi")
+    return rows.join(exits(star).select("EmployeeID"), on="EmployeeID", how="left_anti")
+
+
+def exit_reasons_by_department(star: Star) -> DataFrame:
+    """Exits per department, year and stated reason, with the reason's share of that year's exits.
+
+    A person interviewed twice counts once, by the first interview; letter case and outer
+    spaces of a reason don't matter, and exits without a reason are a group of their own.
+    """
+    interview = star.table("dim_exitinterview")
+    first = interview.groupBy("EmployeeID").agg(F.min_by(F.struct("ExitDate", "ExitReasonCategory", "RegrettedExit"), "ExitID").alias("x"))
+    rows = first.join(star.employee.select("EmployeeID", "DepartmentID"), "EmployeeID").join(F.broadcast(star.department), "DepartmentID")
+    year = ["DepartmentName", "exit_year"]
+    counts = (
+        rows.groupBy("DepartmentName", F.year("x.ExitDate").alias("exit_year"), F.lower(F.trim("x.ExitReasonCategory")).alias("exit_reason"))
+        .agg(F.count(F.lit(1)).alias("exits"), F.count_if(F.col("x.RegrettedExit")).alias("regretted_exits"))
+        .withColumn("all_exits", F.sum("exits").over(Window.partitionBy(*year)))
+    )
+    return counts.select(*year, "exit_reason", "exits", "regretted_exits", M.rate_pct("exits", "all_exits", 1).cast("decimal(10,1)").alias("share_pct"))
 
 
 def _counts(exits_col: str = "exits", regretted_col: str | None = None) -> list:
@@ -246,11 +265,9 @@ def vw_manager_clustering(star: Star, min_team: int = MIN_TEAM) -> DataFrame:
 SIX_FLAGS = tuple(n for n in M.RISK_FLAG_NAMES if n != "flag_low_pto_use")
 
 
-def watchlist_rows(star: Star, latest_only: bool = False) -> DataFrame:
+def watchlist_rows(star: Star, current_only: bool = False) -> DataFrame:
     """Active settled employee-months with employee, department, store and current pay attached."""
-    rows = active_rows(star)
-    if latest_only:
-        rows = latest_months(rows)
+    rows = current_staff(star).where("IsActive") if current_only else active_rows(star)
     # Both employee-keyed joins first, so a shuffled plan partitions the fact by EmployeeID once.
     rows = with_employee(rows, star.employee, ["FullName", "JobLevel", "EmploymentType", "CommuteDistanceKM"])
     rows = with_current_pay(rows, star.current_pay)
@@ -259,13 +276,13 @@ def watchlist_rows(star: Star, latest_only: bool = False) -> DataFrame:
 
 
 def ranked_watchlist(star: Star, as_of: dt.date = DATA_AS_OF, rules: RiskRules = RiskRules(),
-                     latest_only: bool = False) -> DataFrame:
+                     current_only: bool = False) -> DataFrame:
     """Employee-month watchlist with six risk flags and their count, highest count and lowest engagement first.
 
-    ``latest_only`` keeps each employee's latest month only (a current-staff list).
+    ``current_only`` lists current staff: the newest month's rows of people who haven't left.
     """
     flags = M.risk_flags(as_of, rules)
-    rows = watchlist_rows(star, latest_only)
+    rows = watchlist_rows(star, current_only)
     out = rows.select(
         "EmploymentSK", "CompensationID", "EmployeeID", "FullName", "JobLevel", "EmploymentType", "DepartmentName", "Region",
         "TenureMonths", "PerformanceRating", "EngagementScore", "OvertimeHours", "CommuteDistanceKM",
@@ -279,10 +296,10 @@ def ranked_watchlist(star: Star, as_of: dt.date = DATA_AS_OF, rules: RiskRules =
 
 
 def high_risk_rows(star: Star, as_of: dt.date = DATA_AS_OF, rules: RiskRules = RiskRules(),
-                   latest_only: bool = False) -> DataFrame:
+                   current_only: bool = False) -> DataFrame:
     """Watchlist rows with a known manager, all seven flags, their count and the rule tier."""
     flags = M.risk_flags(as_of, rules)
-    rows = with_manager(watchlist_rows(star, latest_only), star.employee)
+    rows = with_manager(watchlist_rows(star, current_only), star.employee)
     out = rows.select(
         "EmploymentSK", "CompensationID", "SnapshotDateID", "EmployeeID", "FullName", "JobLevel", "EmploymentType",
         "CommuteDistanceKM", "DepartmentName", "DeptTier", "StoreName", "Region", "manager_name", "TenureMonths",
@@ -296,9 +313,9 @@ def high_risk_rows(star: Star, as_of: dt.date = DATA_AS_OF, rules: RiskRules = R
     return out.withColumn("risk_tier", M.rule_tier("risk_flag_count", rules))
 
 
-def vw_high_risk_employees(star: Star, as_of: dt.date = DATA_AS_OF, latest_only: bool = False) -> DataFrame:
+def vw_high_risk_employees(star: Star, as_of: dt.date = DATA_AS_OF, current_only: bool = False) -> DataFrame:
     """Every active employee-month with store, manager, pay band, seven flags, count and rule tier (all tiers)."""
-    return high_risk_rows(star, as_of, latest_only=latest_only)
+    return high_risk_rows(star, as_of, latest_only=current_only)
 
 
 def approx_team_size(star: Star, relative_error: float = 0.01) -> DataFrame:

@@ -268,8 +268,18 @@ WHERE f.IsActive
 VW_HIGH_RISK_EMPLOYEES_SQL = f"SELECT *, {_TIER} AS risk_tier FROM ({HIGH_RISK_ROWS_SQL}) h"
 
 CURRENT_WATCHLIST_SQL = f"""
-WITH latest AS (SELECT EmployeeID, max(SnapshotDateID) AS m FROM {SETTLED_FACT} s WHERE IsActive GROUP BY EmployeeID)
 SELECT w.* FROM ({RANKED_WATCHLIST_SQL.replace("ORDER BY risk_flag_count DESC, f.EngagementScore ASC NULLS LAST", "")}) w
 JOIN {SETTLED_FACT} f2 ON f2.EmploymentSK = w.EmploymentSK
-JOIN latest l ON l.EmployeeID = f2.EmployeeID AND l.m = f2.SnapshotDateID
+WHERE f2.SnapshotDateID = (SELECT max(SnapshotDateID) FROM fact_employment)
+  AND f2.EmployeeID NOT IN (SELECT EmployeeID FROM {SETTLED_FACT} x WHERE AttritionFlag)
+"""
+
+EXIT_REASONS_SQL = """
+WITH first AS (SELECT * FROM dim_exitinterview QUALIFY row_number() OVER (PARTITION BY EmployeeID ORDER BY ExitID) = 1),
+counts AS (
+  SELECT DepartmentName, year(ExitDate)::INT AS exit_year, lower(trim(ExitReasonCategory)) AS exit_reason,
+         count(*) AS exits, count(*) FILTER (RegrettedExit) AS regretted_exits
+  FROM first JOIN dim_employee USING (EmployeeID) JOIN dim_department USING (DepartmentID) GROUP BY ALL)
+SELECT *, round((100 * exits / sum(exits) OVER (PARTITION BY DepartmentName, exit_year))::DECIMAL(18, 10), 1)::DECIMAL(10, 1) AS share_pct
+FROM counts
 """

@@ -356,4 +356,8 @@ def hazard_with_manager_quality(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def current_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.ranked_watchlist(load_star(spark, data_dir), latest_only=True)
+    return reports.ranked_watchlist(load_star(spark, data_dir), current_only=True)
+
+
+def exit_reasons_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.exit_reasons_by_department(load_star(spark, data_dir))

@@ -12,8 +12,8 @@ repeats. A :class:`SettledStore` keeps two Parquet tables under one folder:
   batch touched are recomputed from the log (partition pruning) and
   replaced with dynamic partition overwrite.
 
-``progress`` records each merged batch, so an incremental job resumes at the
-first batch not yet merged; a streaming job gets the same from its
+``progress`` records each merged batch and the ``LoadedAt`` it reached, from
+which an incremental job resumes; a streaming job gets the same from its
 checkpoint. Because the merged result of a month depends only on the log,
 re-merging a batch changes nothing and a crash at any point is repaired by
 running the batch again. An ``EmploymentSK`` names one employee-month, so
@@ -32,6 +32,7 @@ from turnstile.schema import FACT_COLUMNS, FACT_EMPLOYMENT
 from turnstile.sources.star import settle_fact
 
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+_MARKER = T.StructType([T.StructField("merged_at", T.TimestampType()), T.StructField("reached", T.TimestampType())])
 
 
 class SettledStore:
@@ -65,8 +66,18 @@ class SettledStore:
 
     # -------------------------------------------------------------- merging
 
-    def merge(self, batch: DataFrame, batch_id: int) -> list[int]:
-        """Merge one delivery batch; returns the snapshot months it touched. Safe to repeat."""
+    def reached(self) -> dt.datetime | None:
+        """The ``LoadedAt`` from which an incremental merge continues; earlier deliveries are all merged."""
+        if not self._exists(self.progress_path):
+            return None
+        marks = self.spark.read.schema(_MARKER).parquet(self.progress_path)
+        return marks.agg(F.max("reached")).first()[0]
+
+    def merge(self, batch: DataFrame, batch_id: int, reached: dt.datetime | None = None) -> list[int]:
+        """Merge one delivery batch; returns the snapshot months it touched. Safe to repeat.
+
+        ``reached`` is recorded as the ``LoadedAt`` before which every delivery is merged.
+        """
         rows = batch.select(*FACT_COLUMNS).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         rows.write.mode("overwrite").options(**_DYNAMIC).partitionBy("SnapshotDateID", "batch_id").parquet(self.log_path)
         months = sorted(
@@ -77,12 +88,11 @@ class SettledStore:
             log = self.spark.read.parquet(self.log_path).where(F.col("SnapshotDateID").isin(months))
             fresh = settle_fact(log.select(*[F.col(c).cast(FACT_EMPLOYMENT[c].dataType) for c in FACT_COLUMNS]))
             fresh.write.mode("overwrite").options(**_DYNAMIC).partitionBy("SnapshotDateID").parquet(self.settled_path)
-        self._mark(batch_id)
+        self._mark(batch_id, reached)
         return months
 
-    def _mark(self, batch_id: int) -> None:
-        schema = T.StructType([T.StructField("merged_at", T.TimestampType())])
-        marker = self.spark.createDataFrame([(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),)], schema)
+    def _mark(self, batch_id: int, reached: dt.datetime | None) -> None:
+        marker = self.spark.createDataFrame([(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), reached)], _MARKER)
         marker.write.mode("overwrite").parquet(f"{self.progress_path}/batch_id={int(batch_id)}")
 
 
@@ -102,22 +112,27 @@ def delivery_batches(deliveries: DataFrame, unit: str = "month") -> list[tuple[i
 
 
 def incremental_merge(store: SettledStore, deliveries: DataFrame, batches, stop_after: int | None = None) -> DataFrame:
-    """Merge delivery batches in ``LoadedAt`` order, skipping batches already merged.
+    """Merge delivery batches in ``LoadedAt`` order, from the time that earlier runs have reached.
 
-    ``stop_after`` ends the run after that many newly merged batches (a
-    planned stop); calling again resumes at the first batch not yet merged.
+    What counts is the recorded ``LoadedAt``, not a batch's place in the list, so runs may split
+    the deliveries differently, and rows that arrive later in the newest range are merged by
+    the next run. ``stop_after`` ends the run after that many batches (a planned stop).
     """
-    done = store.merged_batches()
+    since = store.reached()
+    next_id = max(store.merged_batches(), default=-1) + 1
     merged = 0
-    for batch_id, start, end in batches:
-        if batch_id in done:
+    for _, start, end in batches:
+        if since is not None and end is not None and end <= since:
             continue
         if stop_after is not None and merged >= stop_after:
             break
-        cond = F.col("LoadedAt") >= F.lit(start)
+        start = start if since is None else max(start, since)
+        rows = deliveries.where(F.col("LoadedAt") >= F.lit(start))
         if end is not None:
-            cond = cond & (F.col("LoadedAt") < F.lit(end))
-        store.merge(deliveries.where(cond), batch_id)
+            rows = rows.where(F.col("LoadedAt") < F.lit(end))
+        # The newest range is still filling: the next run starts at its last delivery, inclusive.
+        reached = end or rows.agg(F.max("LoadedAt")).first()[0] or start
+        store.merge(rows, next_id + merged, reached)
         merged += 1
     return store.settled()
 
