@@ -160,7 +160,7 @@ def decode(vocabulary: Vocabulary) -> Callable[[str], Column]:
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
         known = vocabulary.table()
-        return pa.array([None if x is None else b"".join(map(known.__getitem__, x.values.to_numpy().tolist())).decode() for x in ids], pa.string())
+        return pa.array([None if not x.is_valid else b"".join(map(known.__getitem__, x.values.to_numpy().tolist())).decode() for x in ids], pa.string())
 
     return text
 

@@ -33,8 +33,8 @@ CLASSES = (
     (re.compile(r"[0-9a-z_-]+|[0-9A-Z_-]+"), 3.6),
     (re.compile(r".+"), 3.8),
 )
-#: Strings that look random but are no secrets, and words before a string that say the same.
-ALLOWED = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|.*example.*|(?:sha\d+|md5)-.*|.*(?:0123456789|abcdefgh).*", re.I | re.S)
+#: Strings that look random but are no secrets (UUIDs, words and short numbers in a row, samples), and words before a string that say the same.
+ALLOWED = re.compile(r"(?:[a-z]+|\d{1,4})(?:[-_/=+](?:[a-z]+|\d{1,4}))+|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|.*example.*|(?:sha\d+|md5)-.*|.*(?:0123456789|abcdefgh).*", re.I | re.S)
 ALLOWED_BEFORE = re.compile(r"(?:sha-?\d+|md5|checksum|digest|commit|uuid|integrity)[\"']?\x20*[:=]?\x20*[\"']?\Z", re.I)
 
 _TERM = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]

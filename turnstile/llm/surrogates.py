@@ -193,7 +193,8 @@ def _taken(entities: DataFrame) -> DataFrame:
     """Entities whose surrogate is a real entity, or that of a smaller entity."""
     real = entities.select("kind", F.col("name").alias("surrogate")).distinct()
     shared = entities.groupBy("kind", "surrogate").agg(F.min("name").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return entities.join(real, ["kind", "surrogate"], "left_semi").union(entities.join(shared, ["kind", "surrogate"]).where("name <> first").drop("first").select(entities.columns)).distinct()
+    not_first = entities.join(shared, ["kind", "surrogate"]).where("name <> first").drop("first")
+    return entities.join(real, ["kind", "surrogate"], "left_semi").unionByName(not_first).select(entities.columns).distinct()
 
 
 def settle_collisions(entities: DataFrame, key: bytes, rounds: int = 20) -> DataFrame:
