@@ -16,6 +16,7 @@ import hashlib
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, p)) + self.end for p in parts]
 
 
+@lru_cache(maxsize=1)
+def _shared_encoder(tokenizer: str, end_id: int) -> WordEncoder:
+    """One encoder for all tasks that run one after the other in a Python worker."""
+    return WordEncoder(tokenizer, end_id)
+
+
 def train_dictionary(documents: DataFrame, encoder: WordEncoder, sample_rows: int = 1000, size: int = 1 << 16) -> bytes:
     """A dictionary from the ids of at most ``sample_rows`` texts, drawn by hash; empty if there is too little to learn."""
     sample = documents.where("text is not null").select("text").orderBy(F.xxhash64("text"), "text").limit(sample_rows).toArrow()["text"].to_pylist()
@@ -87,7 +94,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
-        encoder, press = WordEncoder(tokenizer, end_id), zstandard.ZstdCompressor(level=level, **_dictionary(raw))
+        encoder, press = _shared_encoder(tokenizer, end_id), zstandard.ZstdCompressor(level=level, **_dictionary(raw))
         task = TaskContext.get()
         name = f"tokens-{task.partitionId():06d}"
         index, at, out = [], 40, None
