@@ -315,7 +315,7 @@ def high_risk_rows(star: Star, as_of: dt.date = DATA_AS_OF, rules: RiskRules = R
 
 def vw_high_risk_employees(star: Star, as_of: dt.date = DATA_AS_OF, current_only: bool = False) -> DataFrame:
     """Every active employee-month with store, manager, pay band, seven flags, count and rule tier (all tiers)."""
-    return high_risk_rows(star, as_of, latest_only=current_only)
+    return high_risk_rows(star, as_of, current_only=current_only)
 
 
 def approx_team_size(star: Star, relative_error: float = 0.01) -> DataFrame:
