@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import pytest
 from oracle import assert_matches_sql
+from pyspark.sql import functions as F
 
 from turnstile.plans import plans_sql as S
 from turnstile.plans import queries as Q
+from turnstile.plans.load import load_star_csv, load_star_tables, read_loaded
+from turnstile.schema import DIM_DEPARTMENT, STAR_SCHEMAS
+from turnstile.sources.files import read_csv_table, write_csv_table
+from turnstile.sources.star import read_table
 
 CASES = [
     (Q.pk_violations, S.PK_VIOLATIONS_SQL),
@@ -35,10 +40,31 @@ def test_key_checks_find_planted_faults(spark, data_root):
 
 
 def test_star_load_rerun_gives_same_tables(spark, small_dir, scratch):
-    from turnstile.plans.load import load_star_tables, read_loaded
-
     first = sorted(load_star_tables(spark, small_dir, scratch).collect())
     before = read_loaded(spark, scratch, "fact_employment").count()
     second = sorted(load_star_tables(spark, small_dir, scratch).collect())
     assert first == second
     assert read_loaded(spark, scratch, "fact_employment").count() == before
+
+
+def test_csv_columns_are_found_by_name_in_each_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('DeptTier,DepartmentName,DepartmentID\nMid,"Toys, ""small""\nand large",7\n')
+    (tmp_path / "b.csv").write_text("DepartmentID,Extra,DepartmentName,DeptTier\n8,x, Garden ,\n")
+    rows = sorted(map(tuple, read_csv_table(spark, str(tmp_path), DIM_DEPARTMENT).collect()))
+    assert rows == [(7, 'Toys, "small"\nand large', "Mid"), (8, " Garden ", None)]
+    (tmp_path / "c.csv").write_text("DepartmentID,DeptTier\n9,Mid\n")
+    with pytest.raises(ValueError, match="DepartmentName"):
+        read_csv_table(spark, str(tmp_path), DIM_DEPARTMENT)
+
+
+def test_csv_load_gives_the_tables_of_the_parquet_load(spark, small_dir, tmp_path):
+    for name, schema in STAR_SCHEMAS.items():
+        write_csv_table(read_table(spark, small_dir, name).select(*reversed(schema.fieldNames())), str(tmp_path / "csv" / name))
+    report = {r.table_name: r for r in load_star_csv(spark, str(tmp_path / "csv"), str(tmp_path / "a")).collect()}
+    for row in load_star_tables(spark, small_dir, str(tmp_path / "b")).collect():
+        assert tuple(report[row.table_name])[1:3] == (row.rows_read, row.rows_kept)
+        want = spark.read.parquet(f"{tmp_path}/b/{row.table_name}")
+        assert want.columns == STAR_SCHEMAS[row.table_name].fieldNames()
+        text = [F.nullif(c, F.lit("")).alias(c) if t == "string" else F.col(c) for c, t in want.dtypes]
+        got = read_loaded(spark, str(tmp_path / "a"), row.table_name)
+        assert got.exceptAll(want.select(*text)).count() == 0 and got.count() == want.count()

@@ -3,18 +3,21 @@
 ``load_star_tables`` is the nightly reload: it reads the nine extracts,
 drops repeated rows, settles the fact, writes nine typed Parquet tables
 (replacing any earlier load), and writes the primary- and foreign-key
-reports beside them. The settled fact is partitioned by snapshot month, so
-monthly reports and incremental merges prune to the months they touch.
+reports beside them. The settled fact is laid out by snapshot month, so
+monthly reports skip the files of other months. ``load_star_csv`` does the
+same from CSV extracts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnstile.schema import STAR_SCHEMAS, STAR_TABLES
+from turnstile.sources.files import read_csv_table
 from turnstile.sources.quality import fk_orphans, pk_violations
-from turnstile.sources.star import read_table, settle_fact
+from turnstile.sources.star import by_month, read_table, settle_fact
 
 LOAD_REPORT = T.StructType(
     [
@@ -37,16 +40,14 @@ def reduce_table(name: str, df: DataFrame) -> DataFrame:
 
 
 def write_table(name: str, df: DataFrame, path: str) -> None:
-    writer = df.write.mode("overwrite")
     if name == "fact_employment":
-        writer = writer.partitionBy("SnapshotDateID")
-    writer.parquet(path)
+        df = by_month(df)
+    df.write.mode("overwrite").parquet(path)
 
 
 def read_loaded(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table written by :func:`load_star_tables`, columns in schema order."""
-    df = spark.read.schema(STAR_SCHEMAS[name]).parquet(table_path(root, name))
-    return df.select(*STAR_SCHEMAS[name].fieldNames())
+    """Read a table written by :func:`load_star_tables`."""
+    return spark.read.schema(STAR_SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def load_star_tables(spark: SparkSession, src_dir: str, dst_dir: str) -> DataFrame:
@@ -66,3 +67,21 @@ def load_star_tables(spark: SparkSession, src_dir: str, dst_dir: str) -> DataFra
     fk_orphans(loaded).write.mode("overwrite").parquet(table_path(dst_dir, "_keys/fk_orphans"))
     return spark.createDataFrame(counts, LOAD_REPORT)
 
+
+def load_star_csv(spark: SparkSession, src_dir: str, dst_dir: str) -> DataFrame:
+    """Load nine CSV extracts, one folder ``<src_dir>/<table>`` each, as :func:`load_star_tables` does.
+
+    Columns are found by header name in every file. The typed rows are written once to
+    ``_typed`` under ``dst_dir``, so the text is parsed a single time. The result adds
+    ``null_values``: the NULL fields over all columns of the rows kept.
+    """
+    typed = table_path(dst_dir, "_typed")
+    for name, schema in STAR_SCHEMAS.items():
+        read_csv_table(spark, table_path(src_dir, name), schema).write.mode("overwrite").parquet(f"{typed}/{name}.parquet")
+    report = load_star_tables(spark, typed, dst_dir)
+    nulls = []
+    for name in STAR_TABLES:
+        rows = read_loaded(spark, dst_dir, name)
+        missing = [F.count_if(F.col(c).isNull()) for c in rows.columns]
+        nulls.append((name, sum(rows.agg(*missing).first())))
+    return report.join(spark.createDataFrame(nulls, "table_name string, null_values long"), "table_name")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from turnstile.operators import history, reports
 from turnstile.schema import FACT_EMPLOYMENT, STAR_TABLES
 from turnstile.sources.files import read_csv_table, write_csv_table
-from turnstile.sources.star import Star
+from turnstile.sources.star import Star, by_month
 
 # Report name -> operator, in publishing order.
 REPORTS = {
@@ -41,10 +41,9 @@ PUBLISH_REPORT = T.StructType(
 
 
 def settled_table(spark: SparkSession, star: Star, path: str) -> Star:
-    """Write the settled fact once (partitioned by month) and return a star that reads it back."""
-    star.settled.write.mode("overwrite").partitionBy("SnapshotDateID").parquet(path)
-    settled = spark.read.schema(FACT_EMPLOYMENT).parquet(path).select(*FACT_EMPLOYMENT.fieldNames())
-    return star.with_settled(settled)
+    """Write the settled fact once (laid out by month) and return a star that reads it back."""
+    by_month(star.settled).write.mode("overwrite").parquet(path)
+    return star.with_settled(spark.read.schema(FACT_EMPLOYMENT).parquet(path))
 
 
 def refresh_reports(spark: SparkSession, star: Star, out_dir: str) -> DataFrame:
@@ -116,6 +115,6 @@ def export_settled_csv(spark: SparkSession, star: Star, path: str) -> DataFrame:
 
 def build_monthly_snapshot(spark: SparkSession, star: Star, path: str) -> DataFrame:
     """Rebuild the monthly snapshot from roster, calendar, pay, surveys and interviews; write and read it back."""
-    history.monthly_snapshot(star).write.mode("overwrite").partitionBy("SnapshotDateID").parquet(path)
+    by_month(history.monthly_snapshot(star)).write.mode("overwrite").parquet(path)
     snap = spark.read.parquet(path)
-    return snap.select("EmploymentSK", "EmployeeID", F.col("SnapshotDateID").cast("long"), "TenureMonths", "EngagementScore", "PayRate", "AttritionFlag")
+    return snap.select("EmploymentSK", "EmployeeID", "SnapshotDateID", "TenureMonths", "EngagementScore", "PayRate", "AttritionFlag")

@@ -30,6 +30,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """The lasting folder of a published result, the same in every run, so that a rerun replaces it.
+
+    ``spark.turnstile.output.dir`` names the parent folder; without it, results
+    lie in ``published`` under the checkpoint folder.
+    """
+    parent = spark.conf.get("spark.turnstile.output.dir", None)
+    if not parent:
+        parent = f"{(spark.conf.get('spark.checkpoint.dir', None) or checkpoint_root(spark)).rstrip('/')}/published"
+    return f"{parent.rstrip('/')}/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can reach."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one run's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -39,6 +39,15 @@ def settle_fact(fact: DataFrame) -> DataFrame:
     )
 
 
+def by_month(rows: DataFrame) -> DataFrame:
+    """Bring the rows of a month together before a write, in tasks of even size.
+
+    The number of files then follows the data, not the tasks of the shuffle before, and the
+    value ranges in the files let a reader skip other months.
+    """
+    return rows.hint("rebalance", "SnapshotDateID").sortWithinPartitions("SnapshotDateID")
+
+
 @dataclass(frozen=True)
 class Star:
     """The nine star tables as DataFrames; ``fact`` holds the raw deliveries."""

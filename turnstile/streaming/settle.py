@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnstile.schema import FACT_COLUMNS, FACT_EMPLOYMENT
-from turnstile.sources.star import settle_fact
+from turnstile.session import path_exists
+from turnstile.sources.star import by_month, settle_fact
 
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 _MARKER = T.StructType([T.StructField("merged_at", T.TimestampType()), T.StructField("reached", T.TimestampType())])
@@ -48,10 +49,7 @@ class SettledStore:
     # -------------------------------------------------------------- reading
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return path_exists(self.spark, path)
 
     def settled(self) -> DataFrame:
         """The settled fact: one row per ``EmploymentSK``, the latest delivery, every fact column."""
@@ -79,7 +77,7 @@ class SettledStore:
         ``reached`` is recorded as the ``LoadedAt`` before which every delivery is merged.
         """
         rows = batch.select(*FACT_COLUMNS).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        rows.write.mode("overwrite").options(**_DYNAMIC).partitionBy("SnapshotDateID", "batch_id").parquet(self.log_path)
+        by_month(rows).write.mode("overwrite").options(**_DYNAMIC).partitionBy("SnapshotDateID", "batch_id").parquet(self.log_path)
         months = sorted(
             r[0] for r in self.spark.read.parquet(self.log_path).where(F.col("batch_id") == batch_id)
             .select("SnapshotDateID").distinct().collect()
@@ -87,7 +85,7 @@ class SettledStore:
         if months:
             log = self.spark.read.parquet(self.log_path).where(F.col("SnapshotDateID").isin(months))
             fresh = settle_fact(log.select(*[F.col(c).cast(FACT_EMPLOYMENT[c].dataType) for c in FACT_COLUMNS]))
-            fresh.write.mode("overwrite").options(**_DYNAMIC).partitionBy("SnapshotDateID").parquet(self.settled_path)
+            by_month(fresh).write.mode("overwrite").options(**_DYNAMIC).partitionBy("SnapshotDateID").parquet(self.settled_path)
         self._mark(batch_id, reached)
         return months
 
