@@ -207,7 +207,8 @@ def balanced_weights(train: DataFrame, label: str = "AttritionFlag") -> DataFram
 # ---------------------------------------------------------------- serving
 
 
-def serving_features(rows: DataFrame, prep: Preprocessing, defaults: dict) -> DataFrame:
+def serving_features(rows: DataFrame, prep: Preprocessing, defaults: dict,
+                     keep: tuple[str, ...] = ("EmploymentSK", "CompensationID")) -> DataFrame:
     """Model inputs for watchlist rows: NULLs filled with serving defaults, then the training transformation.
 
     ``rows`` carries the training-table columns (``pay_band_position`` with
@@ -216,5 +217,5 @@ def serving_features(rows: DataFrame, prep: Preprocessing, defaults: dict) -> Da
     filled = rows
     for name, value in defaults.items():
         filled = filled.withColumn(name, F.coalesce(F.col(name).cast("double"), F.lit(float(value))))
-    return filled.select("EmploymentSK", "CompensationID", prep.features_array().alias("features"))
+    return filled.select(*keep, prep.features_array().alias("features"))
 

@@ -9,6 +9,7 @@ from turnstile.operators.reports_sql import (
     SETTLED_FACT,
     flags_sql,
     position_sql,
+    rate_sql,
     tenure_band_sql,
 )
 from turnstile.schema import FACT_COLUMNS
@@ -154,3 +155,56 @@ FROM (SELECT *, row_number() OVER (PARTITION BY DepartmentName ORDER BY ExitDate
       FROM ({EXIT_COMMENTS_JOIN_SQL}) j) r
 WHERE rank <= 20
 """
+
+RISK_CONCENTRATION_SQL = f"""
+WITH newest AS (
+  SELECT f.*, c.CompensationID, c.EffectiveDate, c.PayRate, c.PayBandMin, c.PayBandMax, e.JobLevel, e.EmploymentType, e.CommuteDistanceKM,
+         ({" + ".join(_FLAGS.values())}) >= 4 AS high,
+         {ANNUAL_PAY_SQL_EXPR} * {FACTOR_SQL_EXPR.format(lvl="e.JobLevel")} AS cost
+  {SCORED_FROM}
+  WHERE f.SnapshotDateID = (SELECT max(SnapshotDateID) FROM fact_employment)
+    AND f.EmployeeID NOT IN (SELECT EmployeeID FROM {SETTLED_FACT} x WHERE AttritionFlag AND EmployeeID IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY f.EmploymentSK ORDER BY c.EffectiveDate DESC NULLS LAST, c.CompensationID DESC) = 1
+), g AS (
+  SELECT 'department' AS "grouping", DepartmentID AS group_id, * FROM newest
+  UNION ALL SELECT 'store', StoreID, * FROM newest
+  UNION ALL SELECT 'manager', ManagerID, * FROM newest
+)
+SELECT "grouping", group_id, count(*)::BIGINT AS employees, count(*) FILTER (WHERE high)::BIGINT AS high_risk,
+       count(*) FILTER (WHERE high AND PerformanceRating >= 4)::BIGINT AS high_performers_at_risk,
+       {rate_sql("count(*) FILTER (WHERE high)", "count(*)", 1)} AS high_risk_pct,
+       round(coalesce(sum(cost) FILTER (WHERE high), 0), 0)::DECIMAL(20,0) AS cost_at_risk
+FROM g WHERE group_id IS NOT NULL GROUP BY 1, 2
+"""
+
+REGRETTED_EXIT_CONCENTRATION_SQL = f"""
+WITH m AS (
+  SELECT ManagerID, count(*) FILTER (WHERE RegrettedAttritionFlag) AS n FROM {SETTLED_FACT} f WHERE ManagerID IS NOT NULL GROUP BY 1
+), r AS (
+  SELECT *, row_number() OVER w AS place, sum(n) OVER w AS running, sum(n) OVER () AS exits, count(*) OVER () AS managers
+  FROM m WINDOW w AS (ORDER BY n DESC, ManagerID ROWS UNBOUNDED PRECEDING)
+)
+SELECT ManagerID, place::BIGINT AS manager_rank, n::BIGINT AS regretted_exits,
+       {rate_sql("running", "exits", 2)}::DECIMAL(5,2) AS running_exit_pct, {rate_sql("place", "managers", 2)}::DECIMAL(5,2) AS running_manager_pct
+FROM r WHERE n > 0
+"""
+
+EARLY_WARNING_SQL = f"""
+WITH s AS (SELECT f.*, d.FullDate AS month FROM {SETTLED_FACT} f JOIN dim_date d ON d.DateID = f.SnapshotDateID),
+x AS (SELECT EmployeeID, min(month) AS exit_month FROM s WHERE AttritionFlag GROUP BY 1),
+pay AS (
+  SELECT s.EmploymentSK, c.EffectiveDate, c.PayBandMin, c.PayBandMax
+  FROM s JOIN dim_compensation c ON c.EmployeeID = s.EmployeeID AND c.EffectiveDate <= s.month
+  QUALIFY row_number() OVER (PARTITION BY s.EmploymentSK ORDER BY c.EffectiveDate DESC, c.CompensationID DESC) = 1
+), level AS (
+  SELECT s.EmploymentSK, p.JobLevel FROM s JOIN dim_promotionhistory p ON p.EmployeeID = s.EmployeeID AND p.EffectiveDate <= s.month
+  QUALIFY row_number() OVER (PARTITION BY s.EmploymentSK ORDER BY p.EffectiveDate DESC, p.PromotionID DESC) = 1
+)
+SELECT f.EmploymentSK, f.EmployeeID, f.month, f.TenureMonths, f.PerformanceRating, f.EngagementScore, f.OvertimeHours, f.PTOHoursUsed,
+       level.JobLevel, {position_sql("coalesce(f.HourlyRate, f.MonthlySalary * 12)", 3).replace("c.", "pay.")} AS pay_band_position,
+       (f.month - pay.EffectiveDate)::INTEGER AS days_since_last_raise,
+       CASE WHEN f.month + INTERVAL 3 MONTH <= (SELECT max(month) FROM s)
+            THEN coalesce(x.exit_month <= f.month + INTERVAL 3 MONTH, false) END AS exit_within_3_months
+FROM s f LEFT JOIN x USING (EmployeeID) LEFT JOIN pay USING (EmploymentSK) LEFT JOIN level USING (EmploymentSK)
+WHERE x.exit_month IS NULL OR f.month < x.exit_month
+"""

@@ -220,46 +220,93 @@ def vw_tenure_cohort(star: Star) -> DataFrame:
 # ---------------------------------------------------------------- managers
 
 
-def _team_measures(size_name: str) -> list:
+def _team_measures() -> list:
     return [
-        F.count_distinct("EmployeeID").alias(size_name),
+        F.count_distinct("EmployeeID").alias("team_size"),
         F.count_if(F.col("AttritionFlag")).alias("team_exits"),
         F.count_if(F.col("RegrettedAttritionFlag") == F.lit(True)).alias("team_regretted_exits"),
     ]
 
 
+def _with_manager_names(teams: DataFrame, star: Star, *more: str) -> DataFrame:
+    """Attach names to teams that are one row each by now, so that a very large team is no hot join key.
+
+    A manager stored in two equal records counts exits twice, as a join of every month would.
+    """
+    return with_manager(teams, star.employee).groupBy(F.col("ManagerID").alias("manager_id"), "manager_name", "manager_level", *more).agg(
+        *[F.max(c).alias(c) for c in teams.columns if c in ("team_size", "avg_team_engagement")],
+        F.sum("team_exits").alias("team_exits"),
+        F.sum("team_regretted_exits").alias("team_regretted_exits"),
+    )
+
+
 def top_managers(star: Star, min_team: int = MIN_TEAM, k: int = TOP_MANAGERS) -> DataFrame:
     """The ``k`` managers with the highest team exit rate among teams of ``min_team`` or more people."""
-    rows = star.settled.select("EmployeeID", "ManagerID", "AttritionFlag", "RegrettedAttritionFlag")
-    rows = with_manager(rows, star.employee)
-    out = rows.groupBy(F.col("ManagerID").alias("manager_id"), "manager_name", "manager_level").agg(*_team_measures("team_size"))
-    out = out.where(F.col("team_size") >= min_team)
-    out = out.withColumn("team_attrition_rate_pct", M.rate_pct("team_exits", "team_size", 1))
+    rows = star.settled.where(F.col("ManagerID").isNotNull())
+    teams = rows.groupBy("ManagerID").agg(*_team_measures()).where(F.col("team_size") >= min_team)
+    out = _with_manager_names(teams, star).select(
+        "manager_id", "manager_name", "manager_level", "team_size", "team_exits", "team_regretted_exits",
+        M.rate_pct("team_exits", "team_size", 1).alias("team_attrition_rate_pct"),
+    )
     return out.orderBy(F.col("team_attrition_rate_pct").desc(), F.col("manager_id").asc()).limit(k)
 
 
 def vw_manager_clustering(star: Star, min_team: int = MIN_TEAM) -> DataFrame:
     """Manager teams split by the members' department and region, kept with ``min_team`` or more people."""
-    rows = star.settled.select(
+    rows = star.settled.where(F.col("ManagerID").isNotNull()).select(
         "EmployeeID", "ManagerID", "DepartmentID", "StoreID", "AttritionFlag", "RegrettedAttritionFlag", "EngagementScore"
     )
-    rows = with_manager(rows, star.employee)
     rows = with_department(rows, star.department, ["DepartmentName"])
     rows = with_store(rows, star.store, ["Region"])
-    out = rows.groupBy(
-        F.col("ManagerID").alias("manager_id"), "manager_name", "manager_level", "DepartmentName", "Region"
-    ).agg(
-        *_team_measures("team_headcount"),
+    teams = rows.groupBy("ManagerID", "DepartmentName", "Region").agg(
+        *_team_measures(),
         M.exact_mean(F.sum("EngagementScore"), F.count("EngagementScore"), 2, input_scale=2).alias("avg_team_engagement"),
     )
-    out = out.where(F.col("team_headcount") >= min_team)
-    return out.select(
-        "manager_id", "manager_name", "manager_level", "DepartmentName", "Region", "team_headcount", "team_exits",
-        "team_regretted_exits", M.rate_pct("team_exits", "team_headcount", 1).alias("team_attrition_rate_pct"),
+    return _with_manager_names(teams.where(F.col("team_size") >= min_team), star, "DepartmentName", "Region").select(
+        "manager_id", "manager_name", "manager_level", "DepartmentName", "Region", F.col("team_size").alias("team_headcount"),
+        "team_exits", "team_regretted_exits", M.rate_pct("team_exits", "team_size", 1).alias("team_attrition_rate_pct"),
         "avg_team_engagement",
     )
 
 
+#: Managers ranked together in one task by :func:`regretted_exit_concentration`, at most.
+RANK_BLOCK = 1 << 16
+
+
+def regretted_exit_concentration(star: Star) -> DataFrame:
+    """Managers ranked by regretted exits, with the running share of those exits and of all managers.
+
+    Managers with equal counts are ranked in blocks of neighbouring ids; only the totals per
+    block are summed in one place, so no task sorts all managers.
+    """
+    managers = (
+        star.settled.where(F.col("ManagerID").isNotNull()).groupBy("ManagerID")
+        .agg(F.count_if("RegrettedAttritionFlag").alias("regretted_exits"))
+        .withColumn("block", F.floor(F.col("ManagerID") / RANK_BLOCK))
+    )
+    block = ["regretted_exits", "block"]
+    better = Window.orderBy(F.col("regretted_exits").desc(), "block").rowsBetween(Window.unboundedPreceding, -1)
+    everyone = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = managers.groupBy(*block).agg(F.count(F.lit(1)).alias("n")).select(
+        *block,
+        F.coalesce(F.sum("n").over(better), F.lit(0)).alias("managers_before"),
+        F.coalesce(F.sum(F.col("n") * F.col("regretted_exits")).over(better), F.lit(0)).alias("exits_before"),
+        F.sum("n").over(everyone).alias("all_managers"),
+        F.sum(F.col("n") * F.col("regretted_exits")).over(everyone).alias("all_exits"),
+    )
+    place = F.row_number().over(Window.partitionBy(*block).orderBy("ManagerID"))
+    ranked = managers.where("regretted_exits > 0").withColumn("place", place).join(blocks, block)
+    return ranked.select(
+        "ManagerID", "regretted_exits", "all_managers", "all_exits",
+        (F.col("managers_before") + F.col("place")).alias("manager_rank"),
+        (F.col("exits_before") + F.col("place") * F.col("regretted_exits")).alias("running_exits"),
+    ).select(
+        "ManagerID", "manager_rank", "regretted_exits",
+        M.rate_pct("running_exits", "all_exits", 2).cast("decimal(5,2)").alias("running_exit_pct"),
+        M.rate_pct("manager_rank", "all_managers", 2).cast("decimal(5,2)").alias("running_manager_pct"),
+    )
+
+
 # ---------------------------------------------------------------- watchlists
 
 SIX_FLAGS = tuple(n for n in M.RISK_FLAG_NAMES if n != "flag_low_pto_use")
@@ -295,9 +342,37 @@ def ranked_watchlist(star: Star, as_of: dt.date = DATA_AS_OF, rules: RiskRules =
     )
 
 
+def risk_concentration(star: Star, as_of: dt.date = DATA_AS_OF, rules: RiskRules = RiskRules()) -> DataFrame:
+    """Current staff at high risk per department, store and manager, with high performers and replacement cost at stake.
+
+    A person counts once, by the newest month and the current pay version that started last.
+    """
+    newest_pay = star.current_pay.groupBy("EmployeeID").agg(
+        F.max_by(F.struct("CompensationID", "EffectiveDate", "PayRate", "PayBandMin", "PayBandMax"), F.struct("EffectiveDate", "CompensationID")).alias("v")
+    ).select("EmployeeID", "v.*")
+    staff = with_employee(current_staff(star), star.employee, ["JobLevel", "EmploymentType", "CommuteDistanceKM"])
+    flags = M.risk_flags(as_of, rules)
+    staff = with_current_pay(staff, newest_pay).select("*", *[flags[name].alias(name) for name in M.RISK_FLAG_NAMES])
+    high = M.rule_tier(M.flag_count(M.RISK_FLAG_NAMES), rules) == "High"
+    groups = [("department", "DepartmentID"), ("store", "StoreID"), ("manager", "ManagerID")]
+    people = staff.select(
+        high.alias("high"), (high & (F.col("PerformanceRating") >= 4)).alias("performer"),
+        F.when(high, M.annual_pay() * M.replacement_factor()).alias("cost"),
+        F.explode(F.array(*[F.struct(F.lit(name).alias("grouping"), F.col(c).alias("group_id")) for name, c in groups])).alias("g"),
+    ).where("g.group_id is not null")
+    out = people.groupBy("g.grouping", "g.group_id").agg(
+        F.count(F.lit(1)).alias("employees"), F.count_if("high").alias("high_risk"), F.count_if("performer").alias("high_performers_at_risk"),
+        F.round(F.coalesce(F.sum("cost"), F.lit(0)), 0).cast("decimal(20,0)").alias("cost_at_risk"),
+    )
+    return out.select(
+        "grouping", "group_id", "employees", "high_risk", "high_performers_at_risk",
+        M.rate_pct("high_risk", "employees", 1).cast("decimal(10,1)").alias("high_risk_pct"), "cost_at_risk",
+    )
+
+
 def high_risk_rows(star: Star, as_of: dt.date = DATA_AS_OF, rules: RiskRules = RiskRules(),
-                   current_only: bool = False) -> DataFrame:
-    """Watchlist rows with a known manager, all seven flags, their count and the rule tier."""
+                   current_only: bool = False, more: tuple = ()) -> DataFrame:
+    """Watchlist rows with a known manager, all seven flags, their count and the rule tier, and ``more`` columns."""
     flags = M.risk_flags(as_of, rules)
     rows = with_manager(watchlist_rows(star, current_only), star.employee)
     out = rows.select(
@@ -307,7 +382,7 @@ def high_risk_rows(star: Star, as_of: dt.date = DATA_AS_OF, rules: RiskRules = R
         M.pay_band_position(hourly_only=False, scale=2).alias("pay_band_position"),
         "PayBandMin", "PayBandMax", F.col("EffectiveDate").alias("last_raise_date"),
         M.days_since("EffectiveDate", as_of).alias("days_since_last_raise"),
-        *[flags[name].alias(name) for name in M.RISK_FLAG_NAMES],
+        *[flags[name].alias(name) for name in M.RISK_FLAG_NAMES], *more,
     )
     out = out.withColumn("risk_flag_count", M.flag_count(M.RISK_FLAG_NAMES))
     return out.withColumn("risk_tier", M.rule_tier("risk_flag_count", rules))
@@ -318,11 +393,13 @@ def vw_high_risk_employees(star: Star, as_of: dt.date = DATA_AS_OF, current_only
     return high_risk_rows(star, as_of, current_only=current_only)
 
 
-def approx_team_size(star: Star, relative_error: float = 0.01) -> DataFrame:
+def approx_team_size(star: Star, relative_error: float = 0.025) -> DataFrame:
     """Approximate distinct team members per manager (HyperLogLog++), for dashboard-scale rollups.
 
-    One pass with fixed-size sketches per manager and no distinct shuffle;
+    One pass with a fixed-size sketch per manager, without a distinct shuffle;
     the relative standard error is ``relative_error``.
     """
-    rows = with_manager(star.settled.select("EmployeeID", "ManagerID"), star.employee)
-    return rows.groupBy("ManagerID").agg(F.approx_count_distinct("EmployeeID", relative_error).alias("team_size_approx"))
+    teams = star.settled.where(F.col("ManagerID").isNotNull()).groupBy("ManagerID").agg(
+        F.approx_count_distinct("EmployeeID", relative_error).alias("team_size_approx")
+    )
+    return teams.join(star.employee.select(F.col("EmployeeID").alias("ManagerID")), "ManagerID", "left_semi")

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from turnstile.functions import measures as M
 from turnstile.operators import features as X
 from turnstile.operators import model as ML
+from turnstile.session import path_exists
 from turnstile.settings import ForestParams
 from turnstile.sources.files import write_csv_table
 from turnstile.sources.star import Star
@@ -33,11 +34,21 @@ def split_rows(rows: DataFrame, params: ForestParams = ForestParams()) -> DataFr
 
 
 def fit_on_split(spark: SparkSession, star: Star, work_dir: str, params: ForestParams = ForestParams()):
-    """Training rows (written once), their split, and a forest fitted on the training part."""
+    """Training rows (written once), their split, and a forest fitted on the training part and saved in ``model``."""
     rows = written(spark, split_rows(X.training_table(star), params), f"{work_dir}/training_rows")
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
-    return rows, train, test, ML.train_exit_model(train, params)
+    model = ML.train_exit_model(train, params)
+    model.save(f"{work_dir}/model")
+    return rows, train, test, model
+
+
+def published_on_split(spark: SparkSession, star: Star, work_dir: str, params: ForestParams = ForestParams()):
+    """What :func:`fit_on_split` saved under ``work_dir``; it is fitted first where nothing is saved yet."""
+    if not path_exists(spark, f"{work_dir}/model/preprocessing/_SUCCESS"):
+        return fit_on_split(spark, star, work_dir, params)
+    rows = spark.read.parquet(f"{work_dir}/training_rows")
+    return rows, rows.where("split = 'train'"), rows.where("split = 'test'"), ML.ExitModel.load(spark, f"{work_dir}/model")
 
 
 def holdout_metrics(spark: SparkSession, model: ML.ExitModel, train: DataFrame, test: DataFrame) -> DataFrame:
@@ -63,7 +74,6 @@ def holdout_metrics(spark: SparkSession, model: ML.ExitModel, train: DataFrame,
 def train_and_publish(spark: SparkSession, star: Star, work_dir: str, params: ForestParams = ForestParams()) -> DataFrame:
     """Fit preprocessing and the forest on a stratified 80% split, save the model, write hold-out metrics."""
     _, train, test, model = fit_on_split(spark, star, work_dir, params)
-    model.save(f"{work_dir}/model")
     metrics = holdout_metrics(spark, model, train, test)
     return written(spark, metrics, f"{work_dir}/metrics")
 
@@ -92,9 +102,8 @@ def batch_score(spark: SparkSession, star: Star, model_dir: str, out_dir: str) -
 
 
 def model_roundtrip(spark: SparkSession, star: Star, work_dir: str, params: ForestParams = ForestParams()) -> DataFrame:
-    """Save the fitted model, reload it in a new session, and score every training row with both."""
-    rows, _, _, model = fit_on_split(spark, star, work_dir, params)
-    model.save(f"{work_dir}/model")
+    """Reload the published model in a new session, and score every training row with both."""
+    rows, _, _, model = published_on_split(spark, star, work_dir, params)
     saved = model.score(rows).select(*KEYS, F.col("attrition_probability").alias("probability_saved"))
     other = spark.newSession()
     reloaded = ML.ExitModel.load(other, f"{work_dir}/model")

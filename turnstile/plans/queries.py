@@ -6,13 +6,17 @@ returns the operator's DataFrame without collecting it.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.operators import briefs, features, history, joins, measures, profile, reports
 from turnstile.operators import model as model_ops
-from turnstile.plans import load, modeling, publish
+from turnstile.operators.early_warning import early_warning_table as early_warning_rows
+from turnstile.plans import load, modeling, publish, requests
+from turnstile.plans.early_warning import train_early_warning
 from turnstile.schema import STAR_TABLES
-from turnstile.session import scratch_path
+from turnstile.session import output_path, scratch_path
 from turnstile.settings import DATA_AS_OF, ServingDefaults
 from turnstile.sources import quality
 from turnstile.sources.star import load_star, read_table
@@ -204,11 +208,11 @@ def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load.load_star_tables(spark, data_dir, scratch_path(spark, "star"))
+    return load.load_star_tables(spark, data_dir, output_path(spark, "star"))
 
 
 def attrition_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish.refresh_reports(spark, load_star(spark, data_dir), scratch_path(spark, "reports"))
+    return publish.refresh_reports(spark, load_star(spark, data_dir), output_path(spark, "reports"))
 
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,37 +275,57 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.balanced_weights(train).select("EmploymentSK", "CompensationID", "AttritionFlag", "weight")
 
 
+def model_dir(spark: SparkSession, data_dir: str) -> str:
+    """Where the exit model of a data folder is published."""
+    return output_path(spark, f"exit-model-{zlib.crc32(data_dir.encode()):08x}")
+
+
+def published_model(spark: SparkSession, data_dir: str) -> model_ops.ExitModel:
+    return modeling.published_on_split(spark, load_star(spark, data_dir), model_dir(spark, data_dir))[3]
+
+
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, _, model = modeling.fit_on_split(spark, load_star(spark, data_dir), scratch_path(spark, "forest"))
+    _, _, _, model = modeling.fit_on_split(spark, load_star(spark, data_dir), model_dir(spark, data_dir))
     return model_ops.tree_summary(spark, model)
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, test, model = modeling.fit_on_split(spark, load_star(spark, data_dir), scratch_path(spark, "forest"))
+    _, _, test, model = modeling.published_on_split(spark, load_star(spark, data_dir), model_dir(spark, data_dir))
     test = test.withColumn("label", test["AttritionFlag"].cast("int"))
     return model.score(test, keep=("EmploymentSK", "CompensationID", "label"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, _, model = modeling.fit_on_split(spark, load_star(spark, data_dir), scratch_path(spark, "forest"))
-    return model_ops.feature_importance(spark, model)
+    return model_ops.feature_importance(spark, published_model(spark, data_dir))
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.model_roundtrip(spark, load_star(spark, data_dir), scratch_path(spark, "model-roundtrip"))
+    return modeling.model_roundtrip(spark, load_star(spark, data_dir), model_dir(spark, data_dir))
 
 
 def attrition_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.train_and_publish(spark, load_star(spark, data_dir), scratch_path(spark, "exit-model"))
+    return modeling.train_and_publish(spark, load_star(spark, data_dir), model_dir(spark, data_dir))
 
 
 def batch_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     star = load_star(spark, data_dir)
-    work = scratch_path(spark, "exit-model")
-    modeling.train_and_publish(spark, star, work)
+    work = model_dir(spark, data_dir)
+    modeling.published_on_split(spark, star, work)
     return modeling.batch_score(spark, star, f"{work}/model", f"{work}/scores")
 
 
+def explain_prompts_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.explain_prompts_scored(load_star(spark, data_dir), published_model(spark, data_dir))
+
+
+def early_warning_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return early_warning_rows(load_star(spark, data_dir))
+
+
+def early_warning_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    return train_early_warning(spark, load_star(spark, data_dir), scratch_path(spark, "early-warning"))
+
+
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     star = load_star(spark, data_dir)
     prep = features.fit_preprocessing(features.training_table(star))
@@ -359,5 +383,13 @@ def current_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ranked_watchlist(load_star(spark, data_dir), current_only=True)
 
 
+def regretted_exit_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.regretted_exit_concentration(load_star(spark, data_dir))
+
+
+def risk_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.risk_concentration(load_star(spark, data_dir))
+
+
 def exit_reasons_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.exit_reasons_by_department(load_star(spark, data_dir))
