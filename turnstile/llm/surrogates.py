@@ -5,7 +5,10 @@ turn into digits, vowels into vowels, letters stay in their script, punctuation
 where they are. As it is a permutation, two entities never get the same surrogate, and one
 entity has the same surrogate in every document. What a permutation can't rule out is checked
 on the distinct entities of the corpus: a surrogate that is itself a real entity, or given
-names that meet. Those entities get the next surrogate that is free.
+names that meet. Those entities get another surrogate, which grows until one is free.
+
+The words of a surname are entities of their own, so relatives keep a common surname. A given
+name is chosen apart for each full name.
 """
 
 from __future__ import annotations
@@ -13,7 +16,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import count, cycle, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +35,8 @@ ALPHABETS = (
     "αεηιουω", "βγδζθκλμνξπρστφχψ",
 )
 _PLACE = {c: (alphabet, i) for alphabet in ALPHABETS for i, c in enumerate(alphabet)}
+#: Surrogates of the usual length that an entity tries before they grow.
+SAME_LENGTH = 2
 
 # Given names by gender and script, for people named with a title.
 GIVEN = {
@@ -92,9 +100,29 @@ def _permuted(number: int, high: int, low: int, key: bytes, tweak: str) -> int:
     return a * low + b
 
 
+@lru_cache(maxsize=1 << 16)
+def _place(character: str) -> tuple[str, int] | None:
+    """The alphabet of a character and its place there; None for what isn't replaced.
+
+    Letters without an alphabet above take those of their script and case that stand near them in Unicode.
+    """
+    if character in _PLACE or not character.isalpha():
+        return _PLACE.get(character)
+    kind = lambda c: (unicodedata.category(c), unicodedata.name(c, "").split(" ")[0])
+    low = ord(character) & ~127
+    alphabet = "".join(c for c in map(chr, range(low, low + 128)) if c not in _PLACE and c == c.lower() and kind(c) == kind(character))
+    return (alphabet, alphabet.index(character)) if character in alphabet else None
+
+
+def _grown(text: str, more: int) -> str:
+    """The text with ``more`` characters after it, which repeat its own."""
+    own = [c for c in text if (place := _place(c)) and len(place[0]) > 1]
+    return text + "".join(islice(cycle(own or "an"), more))
+
+
 def _scrambled(text: str, key: bytes, tweak: str) -> str:
     """Replace every character that has an alphabet, as one number, so that each depends on all."""
-    spots = [(i, *_PLACE[c]) for i, c in enumerate(text.lower()) if c in _PLACE]
+    spots = [(i, *place) for i, c in enumerate(text) if (place := _place(c))]
     out = list(text)
     while spots:
         # Very long runs go in parts of up to 64 characters, each tied to what stands before it.
@@ -104,7 +132,7 @@ def _scrambled(text: str, key: bytes, tweak: str) -> str:
             number = number * len(alphabet) + at
         half = len(part) // 2
         high, low = (math.prod(len(alphabet) for _, alphabet, _ in x) for x in (part[:half], part[half:]))
-        shape = "".join(str(ALPHABETS.index(alphabet)) for _, alphabet, _ in part)
+        shape = "".join(str(ALPHABETS.index(alphabet)) if alphabet in ALPHABETS else alphabet[0] for _, alphabet, _ in part)
         number = _permuted(number, high, low, key, f"{tweak}|{shape}|{text[: part[0][0]]}")
         for i, alphabet, _ in reversed(part):
             number, at = divmod(number, len(alphabet))
@@ -113,26 +141,37 @@ def _scrambled(text: str, key: bytes, tweak: str) -> str:
 
 
 def surrogate(name: str, kind: str, key: bytes, attempt: int = 0) -> str:
-    """The surrogate of a canonical entity, in canonical form."""
-    tweak = f"{kind}|{attempt}"
+    """The surrogate of a canonical entity, in canonical form; late attempts are longer than the entity."""
+    tweak, more = f"{kind}|{attempt}", max(0, attempt - SAME_LENGTH)
     if kind == "ip":
         number = _permuted(int.from_bytes(bytes(map(int, name.split("."))), "big"), 1 << 16, 1 << 16, key, tweak)
-        return ".".join(map(str, number.to_bytes(4, "big")))
+        return ".".join(map(str, number.to_bytes(4, "big"))) + ("." + _scrambled("0" * more, key, f"{tweak}|{name}") if more else "")
     if kind == "email":
         stem, _, top = name.rpartition(".")
-        return f"{_scrambled(stem, key, f'{tweak}|{top}')}.{top}"
+        local, _, host = stem.partition("@")
+        return f"{_scrambled(f'{_grown(local, more)}@{host}', key, f'{tweak}|{top}')}.{top}"
     if kind == "card":
         # The last digit keeps its distance from the check digit, so valid numbers stay valid.
-        body = name[0] + _scrambled(name[1:-1], key, f"{tweak}|{name[0]}")
+        body = name[0] + _scrambled(_grown(name[1:-1], more), key, f"{tweak}|{name[0]}")
         return body + str((int(name[-1]) - _check_digit(name[:-1]) + _check_digit(body)) % 10)
-    if kind.startswith("person"):
-        given, space, rest = name.partition(" ")
-        names = GIVEN.get((kind[-1], "cyrillic" if re.search("[а-я]", name) else "latin"))
-        if not space:
-            return _scrambled(name, key, tweak)
-        spot = names.index(given) if given in names else int.from_bytes(hashlib.blake2b(given.encode(), key=key, digest_size=4).digest(), "little")
-        return names[(spot + 1 + attempt) % len(names)] + space + _scrambled(rest, key, tweak)
-    return _scrambled(name, key, tweak)
+    if kind.startswith("given"):
+        # Only the given name is replaced here; the surname tells apart whom it belongs to.
+        given, _, rest = name.partition(" ")
+        names = GIVEN.get((kind[-1], _script(given)))
+        if not names:
+            return f"{_scrambled(_grown(given, more), key, tweak)} {rest}"
+        spot = names.index(given) if given in names else _drawn(given, key)
+        further = [names[_drawn(f"{tweak}|{i}|{name}", key) % len(names)] for i in range(more)]
+        return " ".join([names[(spot + 1 + attempt) % len(names)], *further, rest])
+    return _scrambled(_grown(name, more), key, tweak)
+
+
+def _drawn(text: str, key: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(), key=key, digest_size=4).digest(), "little")
+
+
+def _script(name: str) -> str:
+    return next((unicodedata.name(c, "").split(" ")[0].lower() for c in name if c.isalpha()), "")
 
 
 def _check_digit(body: str) -> int:
@@ -146,7 +185,7 @@ def dressed(name: str, entity: str, kind: str) -> str:
     """A canonical surrogate in the format of the entity that it replaces."""
     if kind in ("card", "phone", "ssn"):
         digits = iter(name)
-        return "".join(next(digits) if c.isdigit() else c for c in entity)
+        return "".join(next(digits) if c.isdigit() else c for c in entity) + "".join(digits)
     if kind.startswith("person"):
         return name.upper() if entity.isupper() else re.sub(r"(^|[ -])(\w)", lambda m: m[1] + m[2].upper(), name)
     return "".join(c.upper() if i < len(entity) and entity[i].isupper() else c for i, c in enumerate(name))
@@ -158,16 +197,30 @@ def _country_digits(entity: str, kind: str) -> int:
     return len(m[1]) if m else 0
 
 
+def _parts(entity: str, kind: str) -> list[tuple[str, str, int]]:
+    """``kind, name, country`` of all that gets a surrogate of its own: a full name also has its surname's words."""
+    name = canonical(entity, kind)
+    if not kind.startswith("person"):
+        return [(kind, name, _country_digits(entity, kind))]
+    _, space, rest = name.partition(" ")
+    surname = [("surname", word, 0) for word in re.split("[ -]", rest or name) if word]
+    return [(f"given-{kind[-1]}", name, 0), *surname] if space else surname
+
+
 def replace_entities(text: str, key: bytes, settled: dict[str, str]) -> tuple[str, int]:
     """The text with surrogates, and how many were put in; ``settled`` overrides single ones by kind and name."""
     out, at = [], 0
     entities = find_entities(text)
     for start, end, kind in entities:
         entity = text[start:end]
-        country = _country_digits(entity, kind)
-        name = canonical(entity, kind)
-        new = settled.get(f"{kind}:{name}") or name[:country] + surrogate(name[country:], kind, key)
-        out += [text[at:start], dressed(new, entity, kind)]
+        new = [settled.get(f"{k}:{name}") or name[:country] + surrogate(name[country:], k, key) for k, name, country in _parts(entity, kind)]
+        if kind.startswith("person"):
+            name = canonical(entity, kind)
+            _, space, rest = name.partition(" ")
+            given = new.pop(0).removesuffix(rest) if space else ""
+            words = iter(new)
+            new = [given + re.sub("[^ -]+", lambda _, words=words: next(words), rest or name)]
+        out += [text[at:start], dressed(new[0], entity, kind)]
         at = end
     return "".join(out) + text[at:], len(entities)
 
@@ -178,11 +231,8 @@ def _distinct_entities(key: bytes):
             rows = set()
             for text, mark in zip(batch.column("text"), batch.column("mark").to_pylist(), strict=True):
                 text = text.as_py() or ""
-                for start, end, kind in find_entities(text):
-                    entity = text[start:end]
-                    country = _country_digits(entity, kind)
-                    name = canonical(entity, kind)
-                    rows.add((mark, kind, name, country, name[:country] + surrogate(name[country:], kind, key)))
+                parts = {part for start, end, kind in find_entities(text) for part in _parts(text[start:end], kind)}
+                rows |= {(mark, kind, name, country, name[:country] + surrogate(name[country:], kind, key)) for kind, name, country in parts}
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string(), pa.int32(), pa.string()), strict=True)], ["mark", "kind", "name", "country", "surrogate"])
 
@@ -197,8 +247,11 @@ def _taken(entities: DataFrame) -> DataFrame:
     return entities.join(real, ["kind", "surrogate"], "left_semi").unionByName(not_first).select(entities.columns).distinct()
 
 
-def settle_collisions(entities: DataFrame, key: bytes, rounds: int = 20) -> DataFrame:
-    """``kind, name, surrogate`` for the entities that need another surrogate than their first one."""
+def settle_collisions(entities: DataFrame, key: bytes) -> DataFrame:
+    """``kind, name, surrogate`` for the entities that need another surrogate than their first one.
+
+    As surrogates grow from one attempt to the next, there is a free one for every entity.
+    """
 
     @F.arrow_udf("string")
     def again(kind: pa.Array, name: pa.Array, country: pa.Array, attempt: pa.Array) -> pa.Array:
@@ -206,14 +259,13 @@ def settle_collisions(entities: DataFrame, key: bytes, rounds: int = 20) -> Data
         return pa.array([n[:c] + surrogate(n[c:], k, key, a) for k, n, c, a in rows], pa.string())
 
     current, moved = entities, None
-    for attempt in range(1, rounds + 1):
+    for attempt in count(1):
         taken = saved(_taken(current), "taken_surrogates")
         if taken.isEmpty():
             return moved if moved is not None else taken.select("kind", "name", "surrogate")
         renewed = taken.withColumn("surrogate", again("kind", "name", "country", F.lit(attempt)))
         current = saved(current.join(taken.select("kind", "name"), ["kind", "name"], "left_anti").unionByName(renewed), "entities")
         moved = current.join(entities, ["kind", "name", "surrogate"], "left_anti").select("kind", "name", "surrogate")
-    raise ValueError(f"surrogates still collide after {rounds} rounds; use another key")
 
 
 def pseudonymised(documents: DataFrame, key: bytes) -> DataFrame:
