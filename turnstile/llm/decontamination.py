@@ -1,10 +1,13 @@
 """Documents that hold benchmark questions, also with other numbers, names or units put in.
 
-Texts become templates: a token with a digit counts as a number, a capitalised one inside a
-sentence as a name, a unit of measure after a number as a unit. Windows of eight template
-tokens are hash-joined with those of the benchmark. Windows that line up are one match, and
-the values that fill its placeholders must agree: what stood for one value of the question has
-to stand for it everywhere in the document.
+Texts become templates: a number, a name inside a sentence and a unit of measure after a number
+turn into placeholders. Windows of eight template tokens are
+hash-joined with those of the benchmark. Windows that line up are one
+match, and the values that fill its placeholders must agree: what stood for one value of the
+question has to stand for it everywhere in the document.
+
+Whether a word is a name depends on the text around it, and some questions are little more than
+numbers. So windows of plain words are joined too, and find every complete copy.
 """
 
 from __future__ import annotations
@@ -18,9 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnstile.llm.tables import bit_filter, passes, saved, slices, table
-from turnstile.llm.words import PUNCTUATION, hash_at, hash_shingles, text_bytes, word_starts
+from turnstile.llm.words import PUNCTUATION, hash_at, hash_shingles, mix, text_bytes, word_starts
 
 WINDOW = 8
+#: Capitalised words in a row that can be one name; more of them are a headline.
+LONGEST_NAME = 4
 #: Units that turn into a placeholder when they follow a number.
 UNITS = (
     "mm cm m km in ft yd mi mg g kg t lb oz ml cl l ms s sec min h hr kb mb gb tb hz khz mhz ghz w kw v kv a j kj cal kcal pa kpa "
@@ -38,49 +43,78 @@ def _hashes(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = _hashes(UNITS)
 
 
-def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template tokens, plain tokens, which of them are placeholders, and where each text's tokens begin."""
+def templates(texts: pa.Array) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Plain tokens and where each text's begin; the same of the template, with the tokens' values and which are placeholders."""
     data, bounds = text_bytes(texts)
     starts = word_starts(data, bounds, PUNCTUATION)
     first = np.searchsorted(starts, bounds)
     plain = hash_at(data, starts, bare=True)
     if not len(starts):
-        return plain, plain, np.zeros(0, bool), first
+        return (plain, first), (plain, first, plain, np.zeros(0, bool))
+    begins = np.zeros(len(starts), bool)
+    begins[first[:-1][first[:-1] < len(starts)]] = True
     number = np.logical_or.reduceat((data >= 48) & (data <= 57), starts)
     one, two = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
-    upper = (one >= 65) & (one <= 90) | (one == 0xC3) & (two >= 0x80) & (two <= 0x9E)
+    upper = ((one >= 65) & (one <= 90) | (one == 0xC3) & (two >= 0x80) & (two <= 0x9E)) & ~number
     # A sentence starts after a line feed, or after a stop or quote that a space may follow.
     ends = np.isin(data, np.frombuffer(b'.!?:"\n', np.uint8))
-    opens = ends[np.maximum(starts - 1, 0)] | ends[np.maximum(starts - 2, 0)]
-    opens[first[:-1][first[:-1] < len(starts)]] = True
-    name = upper & ~opens & ~number
-    after = np.concatenate([[False], number[:-1]])
-    after[first[:-1][first[:-1] < len(starts)]] = False
+    name = upper & ~(begins | ends[np.maximum(starts - 1, 0)] | ends[np.maximum(starts - 2, 0)])
+    follows = lambda kind: np.concatenate([[False], kind[:-1]]) & ~begins
     spot = np.minimum(np.searchsorted(_UNIT_HASHES, plain), len(_UNIT_HASHES) - 1)
-    unit = after & (_UNIT_HASHES[spot] == plain) & ~number
-    return np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], plain), plain, number | unit | name, first
-
-
-def _windows(key: str, text: str, size: int, bits: np.ndarray | None) -> Callable:
-    """Rows of window hash, position in the text, and the values that fill the window's placeholders."""
+    unit = follows(number) & (_UNIT_HASHES[spot] == plain) & ~number
+    # Parts of one name have a single character between them.
+    between, near = data[np.maximum(starts - 1, 0)], ~PUNCTUATION[data[np.maximum(starts - 2, 0)]]
+    named = name & follows(name) & near & np.isin(between, np.frombuffer(b" -", np.uint8))
+    run = np.cumsum(~named) - 1
+    headline = (np.bincount(run) > LONGEST_NAME)[run]
+    name &= ~headline
+    unit &= ~name
+    template = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], plain)
+    return (plain, first), (template, first, plain, number | unit | name)
+
+
+def _windows(key: str, text: str, window: int, wanted: list[tuple[bool, int]] | None = None, bits: np.ndarray | None = None) -> Callable:
+    """Rows of window hash, position in the text, and the values that fill the window's placeholders.
+
+    ``wanted`` lists the windows to make, as (plain words, size); without it each text has windows
+    of ``window`` tokens, or one of its own length if it is shorter.
+    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
-            template, plain, slot, first = templates(batch.column(text))
-            hashes, bounds = hash_shingles(template, first, size)
+    def made(column: pa.Array, ids: pa.Array) -> Iterator[pa.RecordBatch]:
+        words, (template, begin, values, slot) = templates(column)
+        filled = np.concatenate([[0], np.cumsum(slot)])
+        telling = np.zeros(len(column), np.int64)
+        for plain, size in wanted or [(plain, size) for plain in (False, True) for size in range(1, window + 1)]:
+            tokens, first = words if plain else (template, begin)
+            lengths = np.diff(first)
+            fits = lengths >= size if wanted else np.minimum(lengths, window) == size
+            if not fits.any():
+                continue
+            hashes, bounds = hash_shingles(tokens, first, size)
+            hashes ^= mix(np.array([2 * size + plain], np.uint64))
             hits = np.arange(len(hashes)) if bits is None else np.flatnonzero(passes(bits, hashes))
             row = np.searchsorted(bounds, hits, side="right") - 1
+            told = fits[row]
+            if not plain:
+                # A template of few words says nothing.
+                begins = first[row] + hits - bounds[row]
+                told &= size - filled[np.minimum(begins + size, len(slot))] + filled[begins] >= window // 2
+            row, hits = row[told], hits[told]
             at = hits - bounds[row]
-            begins, tokens = first[row] + at, np.diff(first)[row]
-            # A window of nothing but placeholders says nothing.
-            filled = np.concatenate([[0], np.cumsum(slot)])
-            told = (tokens >= size) & (filled[np.minimum(begins + size, len(slot))] - filled[begins] <= size // 2)
-            row, at, begins, hits = row[told], at[told], begins[told], hits[told]
-            values = [plain[b : b + size][slot[b : b + size]].view(np.int64) for b in begins.tolist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(key).take(pa.array(row)), pa.array(hashes[hits].view(np.int64)), pa.array(at), pa.array(values, pa.list_(pa.int64())), pa.array(tokens[told] - size + 1)],
-                [key, "window", f"{text}_at", f"{text}_values", f"{text}_windows"],
-            )
+            if plain:
+                found, windows = pa.array([[]] * len(row), pa.list_(pa.int64())), lengths - size + 1
+            else:
+                found = pa.array([values[b : b + size][slot[b : b + size]].view(np.int64) for b in (first[row] + at).tolist()], pa.list_(pa.int64()))
+                windows = np.bincount(row, minlength=len(column))
+                telling += windows
+            columns = [ids.take(pa.array(row)), pa.array(hashes[hits].view(np.int64)), pa.array(at), found]
+            if wanted is None:
+                columns += [pa.array(windows[row]), pa.array(np.full(len(row), plain)), pa.array(np.full(len(row), size)), pa.array(telling[row] > 0)]
+            yield pa.RecordBatch.from_arrays(columns, [key, "window", f"{text}_at", f"{text}_values", "windows", "plain", "size", "complete"][: len(columns)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            yield from made(batch.column(text), batch.column(key))
 
     return run
 
@@ -90,35 +124,42 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
 
     ``coverage`` is the share of the item's windows found at one place of the document, and
     ``reworded`` tells that placeholders hold other values than in the item. Matches below
-    ``coverage`` or with contradicting values are left out. Items shorter than a window, and
-    null or empty texts, match nothing. Rows that repeat an id count as one. Other columns are
-    ignored.
+    ``coverage`` or with contradicting values are left out, but a complete copy always counts. An
+    item shorter than a window is one window. Null or empty texts match nothing. Rows that repeat
+    an id count as one. Other columns are ignored.
     """
-    kind = lambda df, key, text: T.StructType([T.StructField(key, df.schema[key].dataType), *T._parse_datatype_string(f"window long, {text}_at long, {text}_values array<long>, {text}_windows long").fields])
+    kind = lambda df, key, text, more="": T.StructType([T.StructField(key, df.schema[key].dataType), *T._parse_datatype_string(f"window long, {text}_at long, {text}_values array<long>{more}").fields])
     items = benchmark.select("item_id", F.col("text").alias("item"))
-    items = saved(items.mapInArrow(_windows("item_id", "item", window, None), kind(items, "item_id", "item")), "benchmark_windows")
+    items = saved(items.mapInArrow(_windows("item_id", "item", window), kind(items, "item_id", "item", ", windows long, plain boolean, size long, complete boolean")), "benchmark_windows")
+    wanted = [(r["plain"], r["size"]) for r in items.select("plain", "size").distinct().collect()]
     texts = documents.select("doc_id", "text")
-    found = texts.mapInArrow(_windows("doc_id", "text", window, bit_filter(items, F.col("window"))), kind(texts, "doc_id", "text"))
-    hits = found.join(items, "window").withColumn("shift", F.col("text_at") - F.col("item_at"))
-    place = ["doc_id", "item_id", "shift"]
+    if not wanted:
+        texts, wanted = texts.where("false"), [(True, window)]
+    found = texts.mapInArrow(_windows("doc_id", "text", window, wanted, bit_filter(items, F.col("window"))), kind(texts, "doc_id", "text"))
+    shift = F.col("text_at") - F.col("item_at")
+    hits = found.join(items, "window").withColumn("shift", shift)
+    place = ["doc_id", "item_id", "plain", "shift"]
     slots = F.explode_outer(F.arrays_zip("item_values", "text_values"))
     agreed = (
-        hits.select(*place, "item_at", "item_windows", slots.alias("slot"))
+        hits.select(*place, "item_at", "windows", "complete", slots.alias("slot"))
         .groupBy(*place, F.col("slot.item_values").alias("value"))
-        .agg(F.min("slot.text_values").alias("least"), F.max("slot.text_values").alias("most"), F.collect_set("item_at").alias("at"), F.max("item_windows").alias("windows"))
+        .agg(F.min("slot.text_values").alias("least"), F.max("slot.text_values").alias("most"), F.collect_set("item_at").alias("at"), F.max("windows").alias("windows"), F.max("complete").alias("complete"))
         .groupBy(*place)
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("matched"),
             F.max("windows").alias("windows"),
+            F.max("complete").alias("complete"),
             F.coalesce(F.bool_and(F.col("least") == F.col("most")), F.lit(True)).alias("consistent"),
             F.coalesce(F.bool_or(F.col("least") != F.col("value")), F.lit(False)).alias("reworded"),
         )
     )
+    # Plain words can't contradict each other, so they count alone only where the whole item is there or has no template.
+    least = F.when(F.col("plain") & F.col("complete"), 1.0).otherwise(coverage)
     return (
         agreed.withColumn("coverage", F.col("matched") / F.col("windows"))
-        .where((F.col("coverage") >= coverage) & F.col("consistent"))
+        .where((F.col("coverage") >= least) & F.col("consistent"))
         .groupBy("doc_id", "item_id")
-        .agg(F.max("coverage").alias("coverage"), F.bool_and("reworded").alias("reworded"))
+        .agg(F.max("coverage").alias("coverage"), F.max_by("reworded", F.struct("coverage", ~F.col("reworded"))).alias("reworded"))
     )
 
 
