@@ -1,8 +1,8 @@
 """Documents that hold benchmark questions, also with other numbers, names or units put in.
 
 Texts become templates: a number, a name inside a sentence and a unit of measure after a number
-turn into placeholders. Windows of eight template tokens are
-hash-joined with those of the benchmark. Windows that line up are one
+are one placeholder each, however many words they have. Windows of eight template tokens are
+hash-joined with those of the benchmark. Windows that line up, give or take a few words, are one
 match, and the values that fill its placeholders must agree: what stood for one value of the
 question has to stand for it everywhere in the document.
 
@@ -43,6 +43,17 @@ def _hashes(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = _hashes(UNITS)
 
 
+def _names(plain: np.ndarray, row: np.ndarray, upper: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """Capitalised words inside a sentence, and those that open one if the text has them inside one too and never in lower case."""
+    name = upper & ~opens
+    own = plain ^ mix(row.astype(np.uint64) + np.uint64(1))
+    first = np.flatnonzero(upper & opens)
+    first = first[np.isin(own[first], own[name])]
+    if len(first):
+        name[first] = ~np.isin(own[first], own[~upper])
+    return name
+
+
 def templates(texts: pa.Array) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Plain tokens and where each text's begin; the same of the template, with the tokens' values and which are placeholders."""
     data, bounds = text_bytes(texts)
@@ -58,19 +69,23 @@ def templates(texts: pa.Array) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.
     upper = ((one >= 65) & (one <= 90) | (one == 0xC3) & (two >= 0x80) & (two <= 0x9E)) & ~number
     # A sentence starts after a line feed, or after a stop or quote that a space may follow.
     ends = np.isin(data, np.frombuffer(b'.!?:"\n', np.uint8))
-    name = upper & ~(begins | ends[np.maximum(starts - 1, 0)] | ends[np.maximum(starts - 2, 0)])
+    name = _names(plain, np.repeat(np.arange(len(first) - 1), np.diff(first)), upper, begins | ends[np.maximum(starts - 1, 0)] | ends[np.maximum(starts - 2, 0)])
     follows = lambda kind: np.concatenate([[False], kind[:-1]]) & ~begins
     spot = np.minimum(np.searchsorted(_UNIT_HASHES, plain), len(_UNIT_HASHES) - 1)
     unit = follows(number) & (_UNIT_HASHES[spot] == plain) & ~number
-    # Parts of one name have a single character between them.
+    # Parts of one number or name have a single character between them.
     between, near = data[np.maximum(starts - 1, 0)], ~PUNCTUATION[data[np.maximum(starts - 2, 0)]]
     named = name & follows(name) & near & np.isin(between, np.frombuffer(b" -", np.uint8))
     run = np.cumsum(~named) - 1
     headline = (np.bincount(run) > LONGEST_NAME)[run]
     name &= ~headline
     unit &= ~name
-    template = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], plain)
-    return (plain, first), (template, first, plain, number | unit | name)
+    joined = named & ~headline | number & follows(number) & near & np.isin(between, np.frombuffer(b".,/:", np.uint8))
+    kept = np.flatnonzero(~joined)
+    place = np.arange(len(starts)) - np.repeat(kept, np.diff(np.append(kept, len(starts))))
+    values = np.add.reduceat(plain * (2 * place + 1).astype(np.uint64), kept)
+    template = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], plain)[kept]
+    return (plain, first), (template, np.searchsorted(kept, first), values, (number | unit | name)[kept])
 
 
 def _windows(key: str, text: str, window: int, wanted: list[tuple[bool, int]] | None = None, bits: np.ndarray | None = None) -> Callable:
@@ -137,7 +152,10 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
         texts, wanted = texts.where("false"), [(True, window)]
     found = texts.mapInArrow(_windows("doc_id", "text", window, wanted, bit_filter(items, F.col("window"))), kind(texts, "doc_id", "text"))
     shift = F.col("text_at") - F.col("item_at")
-    hits = found.join(items, "window").withColumn("shift", shift)
+    spot = lambda n, at: F.struct(F.lit(n).alias("n"), at.cast("long").alias("at"))
+    # Words put in or left out move the windows after them, so windows also add up over neighbouring shifts.
+    near = F.array(spot(0, shift), spot(1, F.floor(shift / window)), spot(2, F.floor((shift + window // 2) / window)))
+    hits = found.join(items, "window").withColumn("shift", F.explode(F.when(F.col("plain"), F.array(spot(0, shift))).otherwise(near)))
     place = ["doc_id", "item_id", "plain", "shift"]
     slots = F.explode_outer(F.arrays_zip("item_values", "text_values"))
     agreed = (
