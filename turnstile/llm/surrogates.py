@@ -7,7 +7,8 @@ entity has the same surrogate in every document. What a permutation can't rule o
 on the distinct entities of the corpus: a surrogate that is itself a real entity, or given
 names that meet. Those entities get another surrogate, which grows until one is free.
 
-The words of a surname are entities of their own, so relatives keep a common surname. A given
+People are known by a title, a label such as "Name:" or their signature, and then wherever the
+same text names them again. The words of a surname are entities of their own, so relatives keep a common surname. A given
 name is chosen apart for each full name.
 """
 
@@ -57,10 +58,46 @@ _NUMBER = re.compile(
     r"(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\w)"
     r"|(?P<ssn>\d{3}-\d{2}-\d{4})(?!\w)"
     r"|(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5})(?!\w)"
-    r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)"
+    r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|(?:1[ .-]?)?\(\d{3}\) ?\d{3}[ .-]\d{4}|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w)"
     r")"
 )
-_PERSON = re.compile(r"\b(Mrs?|Ms|Miss|Herr|Frau|Señora?|Sra?|Monsieur|Madame|Mme|Г-н|Г-жа|Господин|Госпожа)\b\.? ((?:[^\W\d_a-zà-ÿа-яα-ω]\w+[ -]){0,2}[^\W\d_a-zà-ÿа-яα-ω]\w+)")
+_NAME_WORD = r"[^\W\d_a-zà-ÿа-яα-ω]\w+"
+_NAME = rf"((?:{_NAME_WORD}[ -]){{0,2}}{_NAME_WORD})"
+_PERSON = re.compile(rf"\b(Mrs?|Ms|Miss|Herr|Frau|Señora?|Sra?|Monsieur|Madame|Mme|Г-н|Г-жа|Господин|Госпожа)\b\.? {_NAME}")
+_LABELLED = re.compile(rf"(?<![^\W\d_] )\b(?:(?:Full |First |Last )?[Nn]ame|Surname|Contact|Signed(?: by)?|Nombre|Nom|Имя): ?{_NAME}")
+_SIGNED = re.compile(rf"\b(?:[Rr]egards|[Ss]incerely|[Yy]ours|[Tt]hanks|[Cc]heers|Grüßen|Grüße|[Ss]aludos|[Aa]tentamente|[Cc]ordialement|уважением)(?: yours)?[,.!]?\s*\n\s*{_NAME}(?=[ \t\r,.]*(?:\n|\Z))")
+_NAME_WORDS = re.compile(_NAME_WORD)
+
+
+def _gender(name: str) -> str:
+    """The gender of a known given name, else ``n``."""
+    given = name.lower().partition(" ")[0]
+    return next((gender for (gender, _), names in GIVEN.items() if given in names), "n")
+
+
+def _people(text: str) -> list[tuple[int, int, str]]:
+    """Everyone who is introduced in the text, and all further places with their full name or surname."""
+    found = [(m.start(2), m.end(2), f"person-{TITLES[m[1].lower()]}") for m in _PERSON.finditer(text)]
+    known = {tuple(re.split("[ -]", text[start:end].lower())): kind for start, end, kind in reversed(found)}
+    for m in (*_LABELLED.finditer(text), *_SIGNED.finditer(text)):
+        kind = known.setdefault(tuple(re.split("[ -]", m[1].lower())), f"person-{_gender(m[1])}")
+        found.append((m.start(1), m.end(1), kind))
+    if not found:
+        return found
+    names = {text[start:end].lower() for start, end, _ in found}
+    surnames = {word for name in names for word in re.split("[ -]", name.partition(" ")[2] or name)}
+    places = [(m.start(), m.end(), m[0].lower()) for m in _NAME_WORDS.finditer(text)]
+    for i, (start, end, word) in enumerate(places):
+        for n in (3, 2):
+            run = places[i : i + n]
+            kind = known.get(tuple(w for _, _, w in run)) if len(run) == n else None
+            if kind and all(b[0] - a[1] == 1 and text[a[1]] in " -" for a, b in zip(run, run[1:], strict=False)):
+                found.append((start, run[-1][1], kind))
+                break
+        else:
+            if word in surnames:
+                found.append((start, end, "person-n"))
+    return found
 
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
@@ -72,8 +109,8 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
             if local[0]:
                 found.append((local.start(), m.end(), "email"))
     found += [(m.start(), m.end(), m.lastgroup) for m in _NUMBER.finditer(text) if m.lastgroup != "ip" or all(int(x) < 256 for x in m[0].split("."))]
-    found += [(m.start(2), m.end(2), f"person-{TITLES[m[1].lower()]}") for m in _PERSON.finditer(text)]
-    found.sort()
+    found += _people(text)
+    found.sort(key=lambda entity: (entity[0], -entity[1]))
     kept, end = [], 0
     for entity in found:
         if entity[0] >= end:
@@ -83,9 +120,15 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
 
 
 def canonical(entity: str, kind: str) -> str:
-    """What all spellings of one entity share: case and separators don't count."""
-    plain = entity.lower()
-    return "".join(re.findall(r"\d", plain)) if kind in ("card", "phone", "ssn") else plain
+    """What all spellings of one entity share: case, separators and the country code 1 don't count."""
+    if kind not in ("card", "phone", "ssn"):
+        return entity.lower()
+    digits = "".join(re.findall(r"\d", entity))
+    return digits[1:] if _has_code_1(digits, kind) else digits
+
+
+def _has_code_1(digits: str, kind: str) -> bool:
+    return kind == "phone" and len(digits) == 11 and digits[0] == "1"
 
 
 def _permuted(number: int, high: int, low: int, key: bytes, tweak: str) -> int:
@@ -184,7 +227,7 @@ def _check_digit(body: str) -> int:
 def dressed(name: str, entity: str, kind: str) -> str:
     """A canonical surrogate in the format of the entity that it replaces."""
     if kind in ("card", "phone", "ssn"):
-        digits = iter(name)
+        digits = iter("1" + name if _has_code_1("".join(re.findall(r"\d", entity)), kind) else name)
         return "".join(next(digits) if c.isdigit() else c for c in entity) + "".join(digits)
     if kind.startswith("person"):
         return name.upper() if entity.isupper() else re.sub(r"(^|[ -])(\w)", lambda m: m[1] + m[2].upper(), name)
@@ -193,7 +236,7 @@ def dressed(name: str, entity: str, kind: str) -> str:
 
 def _country_digits(entity: str, kind: str) -> int:
     """Leading digits of a phone number that are its country code."""
-    m = re.match(r"\+(\d{1,3})(?=[ .(-])", entity) if kind == "phone" else None
+    m = re.match(r"\+(?!1\D)(\d{1,3})(?=[ .(-])", entity) if kind == "phone" else None
     return len(m[1]) if m else 0
 
 
@@ -272,7 +315,7 @@ def pseudonymised(documents: DataFrame, key: bytes) -> DataFrame:
     """The same rows and columns with surrogates in ``text``, and ``n_entities``.
 
     Found are e-mail addresses, IPv4 addresses, phone, card and social security numbers, and
-    people named after a title. Null texts stay null with 0 entities. A column ``n_entities``
+    people who are named after a title or label or sign the text, with all further mentions. Null texts stay null with 0 entities. A column ``n_entities``
     of the input is replaced.
     """
     mark = F.xxhash64("text")
