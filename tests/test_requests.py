@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -74,3 +75,12 @@ def test_saved_model_serves_later_jobs_and_a_refit_gives_the_same_trees(spark, s
     rows = spark.read.parquet(f"{scratch}/training_rows").where("split = 'train'")
     refit = modeling.ML.train_exit_model(rows.repartition(3, "StoreFormat"), params)
     assert refit.forest.toDebugString.split("\n", 1)[1] == first.forest.toDebugString.split("\n", 1)[1]
+
+
+def test_saved_model_scores_the_rows_of_the_current_tables(spark, small_dir, scratch):
+    star, params = load_star(spark, small_dir), ForestParams(num_trees=2)
+    fewer = replace(star, fact=star.fact.where("EmployeeID % 2 = 0"))
+    before = modeling.published_on_split(spark, fewer, scratch, params)[0].count()
+    now = modeling.published_on_split(spark, star, scratch, params)[0].count()
+    assert before < now == modeling.X.training_table(star).count()
+    assert modeling.model_roundtrip(spark, star, scratch, params).count() == now

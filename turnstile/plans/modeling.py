@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from turnstile.functions import measures as M
 from turnstile.operators import features as X
 from turnstile.operators import model as ML
-from turnstile.session import path_exists
+from turnstile.session import path_exists, scratch_path
 from turnstile.settings import ForestParams
 from turnstile.sources.files import write_csv_table
 from turnstile.sources.star import Star
@@ -44,10 +44,13 @@ def fit_on_split(spark: SparkSession, star: Star, work_dir: str, params: ForestP
 
 
 def published_on_split(spark: SparkSession, star: Star, work_dir: str, params: ForestParams = ForestParams()):
-    """What :func:`fit_on_split` saved under ``work_dir``; it is fitted first where nothing is saved yet."""
+    """The training rows of the current tables, their split, and the model saved under ``work_dir``.
+
+    The model is fitted first where none is saved yet.
+    """
     if not path_exists(spark, f"{work_dir}/model/preprocessing/_SUCCESS"):
         return fit_on_split(spark, star, work_dir, params)
-    rows = spark.read.parquet(f"{work_dir}/training_rows")
+    rows = split_rows(X.training_table(star), params)
     return rows, rows.where("split = 'train'"), rows.where("split = 'test'"), ML.ExitModel.load(spark, f"{work_dir}/model")
 
 
@@ -104,10 +107,13 @@ def batch_score(spark: SparkSession, star: Star, model_dir: str, out_dir: str) -
 def model_roundtrip(spark: SparkSession, star: Star, work_dir: str, params: ForestParams = ForestParams()) -> DataFrame:
     """Reload the published model in a new session, and score every training row with both."""
     rows, _, _, model = published_on_split(spark, star, work_dir, params)
+    # Both sessions read the same written rows.
+    path = scratch_path(spark, "roundtrip_rows")
+    rows = written(spark, rows, path)
     saved = model.score(rows).select(*KEYS, F.col("attrition_probability").alias("probability_saved"))
     other = spark.newSession()
     reloaded = ML.ExitModel.load(other, f"{work_dir}/model")
-    loaded = reloaded.score(other.read.parquet(f"{work_dir}/training_rows")).select(
+    loaded = reloaded.score(other.read.parquet(path)).select(
         *KEYS, F.col("attrition_probability").alias("probability_loaded")
     )
     loaded.write.mode("overwrite").parquet(f"{work_dir}/reloaded_scores")
