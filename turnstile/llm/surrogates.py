@@ -79,7 +79,7 @@ def _people(text: str) -> list[tuple[int, int, str]]:
     """Everyone who is introduced in the text, and all further places with their full name or surname."""
     found = [(m.start(2), m.end(2), f"person-{TITLES[m[1].lower()]}") for m in _PERSON.finditer(text)]
     known = {tuple(re.split("[ -]", text[start:end].lower())): kind for start, end, kind in reversed(found)}
-    for m in (*_LABELLED.finditer(text), *_SIGNED.finditer(text)):
+    for m in (*(_LABELLED.finditer(text) if ":" in text else ()), *(_SIGNED.finditer(text) if "\n" in text else ())):
         kind = known.setdefault(tuple(re.split("[ -]", m[1].lower())), f"person-{_gender(m[1])}")
         found.append((m.start(1), m.end(1), kind))
     if not found:
