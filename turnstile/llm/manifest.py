@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.llm.ranking import ranked
 from turnstile.llm.tables import saved
 
 FANOUT = 8
@@ -39,23 +40,8 @@ def proof_digest(path: Column | str) -> Column:
 
 
 def _ranked(leaves: DataFrame, *order: str) -> DataFrame:
-    """Number the leaves of each ``tree`` from 0, as ``low`` and ``high``, with the tree's ``size``.
-
-    The table is sorted by ranges, so a tree with most of the rows spreads over many tasks. A
-    leaf's number is its place in its own part plus the rows of its tree in earlier parts.
-    """
-    placed = leaves.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-    placed = saved(placed.withColumn("place", F.monotonically_increasing_id()).withColumn("part", F.shiftright("place", 33)), "leaves")
-    parts = placed.groupBy("tree", "part").agg(F.min("place").alias("first"), F.count("*").alias("rows"))
-    tree = Window.partitionBy("tree")
-    parts = parts.select(
-        "tree",
-        "part",
-        (F.sum("rows").over(tree.orderBy("part")) - F.col("rows") - F.col("first")).alias("shift"),
-        F.sum("rows").over(tree).alias("size"),
-    )
-    ranked = placed.join(parts, ["tree", "part"]).withColumn("low", F.col("place") + F.col("shift"))
-    return ranked.withColumn("high", F.col("low")).drop("place", "part", "shift")
+    """Label the leaves of each ``tree`` with the interval that holds their own rank alone."""
+    return ranked(leaves, "tree", *order).withColumn("low", F.col("rank")).withColumnRenamed("rank", "high")
 
 
 def _parents(nodes: DataFrame, level: int) -> DataFrame:
