@@ -25,6 +25,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_classes(rows: DataFrame, classes: DataFrame, key: str, size: str) -> DataFrame:
+    """Attach each row's class; ``classes`` has one row per ``key``, and ``size`` is its number of rows.
+
+    Classes with more than a ten-thousandth of the rows, of which there are fewer than ten
+    thousand, are sent to the rows, so no task gets all rows of a large class. Both tables are
+    read twice and should be written ones.
+    """
+    large = F.col(size) > (classes.agg(F.sum(size)).first()[0] or 0) / 10_000
+    hot = F.broadcast(classes.where(large))
+    return rows.join(hot, key).unionByName(rows.join(hot.select(key), key, "left_anti").join(classes.where(~large), key))
+
+
 def bit_filter(df: DataFrame, column: Column) -> np.ndarray:
     """A bitmap of 8 MB, whatever the number of rows, that marks the low bits of a long column.
 
