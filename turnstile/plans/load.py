@@ -10,7 +10,7 @@ same from CSV extracts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,9 +59,12 @@ def load_star_tables(spark: SparkSession, src_dir: str, dst_dir: str) -> DataFra
     """
     counts = []
     for name in STAR_TABLES:
-        raw = read_table(spark, src_dir, name)
-        write_table(name, reduce_table(name, raw), table_path(dst_dir, name))
-        counts.append((name, raw.count(), read_loaded(spark, dst_dir, name).count()))
+        # Both counts are taken while the table is written, so each source is read once.
+        read, kept = Observation(), Observation()
+        rows = F.count(F.lit(1)).alias("rows")
+        raw = read_table(spark, src_dir, name).observe(read, rows)
+        write_table(name, reduce_table(name, raw).observe(kept, rows), table_path(dst_dir, name))
+        counts.append((name, read.get["rows"], kept.get["rows"]))
     loaded = {name: read_loaded(spark, dst_dir, name) for name in STAR_TABLES}
     pk_violations(loaded).write.mode("overwrite").parquet(table_path(dst_dir, "_keys/pk_violations"))
     fk_orphans(loaded).write.mode("overwrite").parquet(table_path(dst_dir, "_keys/fk_orphans"))

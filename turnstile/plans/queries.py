@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from turnstile.operators import briefs, features, history, joins, measures, profile, reports
 from turnstile.operators import model as model_ops
 from turnstile.operators.early_warning import early_warning_table as early_warning_rows
-from turnstile.plans import load, modeling, publish, requests
+from turnstile.plans import catalog, load, modeling, publish, requests
 from turnstile.plans.early_warning import train_early_warning
 from turnstile.schema import STAR_TABLES
 from turnstile.session import output_path, scratch_path
@@ -372,6 +372,18 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return settle.incremental_merge(store, fact, settle.delivery_batches(fact, "quarter"))
 
 
+# ---------------------------------------------------------------- lasting tables
+
+
+def dashboard_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the catalog of a data folder, and describe it as a new session reads it."""
+    database = f"workforce_{zlib.crc32(data_dir.encode()):08x}"
+    root = output_path(spark, database)
+    catalog.publish_catalog(spark, load_star(spark, data_dir), root, database)
+    later = spark.newSession()
+    return catalog.describe_catalog(later, database, catalog.open_catalog(later, root, database))
+
+
 # ---------------------------------------------------------------- added reports
 
 
