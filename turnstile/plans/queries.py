@@ -10,7 +10,7 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.operators import briefs, features, history, joins, measures, profile, reports
+from turnstile.operators import asof, briefs, features, history, joins, measures, profile, reports
 from turnstile.operators import model as model_ops
 from turnstile.operators.early_warning import early_warning_table as early_warning_rows
 from turnstile.plans import catalog, load, modeling, publish, requests
@@ -403,5 +403,9 @@ def risk_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.risk_concentration(load_star(spark, data_dir))
 
 
+def exit_interview_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    return asof.exit_interview_context(load_star(spark, data_dir))
+
+
 def exit_reasons_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.exit_reasons_by_department(load_star(spark, data_dir))
