@@ -14,13 +14,12 @@ import datetime as dt
 from dataclasses import dataclass, field
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from turnstile.functions import measures as M
 from turnstile.operators.joins import with_current_pay, with_department, with_employee, with_store
-from turnstile.settings import CATEGORICAL_FEATURES, DATA_AS_OF, FEATURE_NAMES, NUMERIC_FEATURES
+from turnstile.settings import CATEGORICAL_FEATURES, DATA_AS_OF, NUMERIC_FEATURES
 from turnstile.sources.star import Star
 
 NULL_CATEGORY = "None"
@@ -31,8 +30,8 @@ SPLIT_BUCKET_BITS = 20
 # ---------------------------------------------------------------- training table
 
 
-def training_table(star: Star, as_of: dt.date = DATA_AS_OF) -> DataFrame:
-    """One row per settled employee-month and current pay version with the 17 model columns."""
+def training_table(star: Star, as_of: dt.date = DATA_AS_OF, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per settled employee-month and current pay version with the 17 model columns, and ``extra`` ones of the fact."""
     rows = with_employee(star.settled, star.employee, ["JobLevel", "EmploymentType", "CommuteDistanceKM"])
     rows = with_current_pay(rows, star.current_pay, ["CompensationID", "EffectiveDate", "PayBandMin", "PayBandMax"])
     rows = with_department(rows, star.department)
@@ -43,6 +42,7 @@ def training_table(star: Star, as_of: dt.date = DATA_AS_OF) -> DataFrame:
         "CommuteDistanceKM", "DepartmentName", "DeptTier", "Region", "StoreFormat",
         M.pay_band_position(hourly_only=False, scale=3).alias("pay_band_position"),
         F.expr(f"cast(datediff(DATE'{as_of.isoformat()}', EffectiveDate) div 30 as int)").alias("months_since_last_raise"),
+        *extra,
     )
 
 
@@ -87,24 +87,21 @@ class Preprocessing:
         """The 13 features as ``array<double>``, NULL as NaN."""
         return F.array(*[F.coalesce(c, F.lit(float("nan"))) for c in self.feature_columns()])
 
-    # persistence: one row in a Parquet table, written and read by Spark
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        schema = T.StructType(
-            [
-                T.StructField("feature_order", T.ArrayType(T.StringType())),
-                T.StructField("codes", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
-                T.StructField("cap", T.DoubleType()),
-                T.StructField("median", T.DoubleType()),
-            ]
-        )
-        return spark.createDataFrame([(list(FEATURE_NAMES), self.codes, self.cap, self.median)], schema)
-
-    @staticmethod
-    def from_frame(df: DataFrame) -> "Preprocessing":
-        row = df.first()
-        if list(row["feature_order"]) != list(FEATURE_NAMES):
-            raise ValueError("saved feature order differs from this library's feature order")
-        return Preprocessing(codes={k: list(v) for k, v in row["codes"].items()}, cap=row["cap"], median=row["median"])
+    def feature_sql(self, defaults: dict) -> dict[str, str]:
+        """The 13 features in model order as SQL over training rows; NULLs take ``defaults``, a missing band position the median."""
+        out = {}
+        for name in NUMERIC_FEATURES:
+            value = f"CAST({name} AS double)"
+            if name == "pay_band_position":
+                out[name] = value if self.median is None else f"coalesce({value}, {self.median!r}D)"
+                continue
+            value = f"coalesce({value}, {float(defaults[name])!r}D)"
+            out[name] = f"least({value}, {self.cap!r}D)" if name == "OvertimeHours" and self.cap is not None else value
+        for name in CATEGORICAL_FEATURES:
+            values = ", ".join("'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'" for v in self.codes[name])
+            found = f"array_position(CAST(array({values}) AS array<string>), coalesce({name}, '{NULL_CATEGORY}'))"
+            out[f"{name}_encoded"] = f"CAST({found} - 1 AS double)"
+        return out
 
 
 def fit_codes(rows: DataFrame, columns=CATEGORICAL_FEATURES) -> dict[str, list[str]]:

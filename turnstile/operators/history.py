@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -291,15 +292,18 @@ def lookup_default(rows: DataFrame, lookup: DataFrame, key: str, value: str, def
 
 
 def manager_quality_by_manager(star: Star) -> DataFrame:
-    """Quality score in [0, 1] per manager: the mean manager-relationship score (1-5) given by their reports, rescaled."""
+    """Quality score in [0, 1] per manager: the mean manager-relationship score (1-5) given by their reports, rescaled.
+
+    It is rounded to two decimals, half away from zero, from the exact mean.
+    """
     team = star.survey.where(F.col("ManagerRelationshipScore").isNotNull()).select("EmployeeID", "ManagerRelationshipScore")
     team = team.join(star.employee.select("EmployeeID", "ManagerID").where(F.col("ManagerID").isNotNull()), on="EmployeeID")
-    return team.groupBy("ManagerID").agg(
-        ((F.avg(F.col("ManagerRelationshipScore").cast("double")) - 1.0) / 4.0).alias("manager_quality")
-    )
+    total, answers = F.sum("ManagerRelationshipScore"), F.count("ManagerRelationshipScore")
+    quality = (total - answers).cast("decimal(24,2)") / (4 * answers).cast("decimal(12,0)")
+    return team.groupBy("ManagerID").agg(F.round(quality, 2).cast("decimal(4,2)").alias("manager_quality"))
 
 
-def manager_quality(star: Star, default: float = 0.7) -> DataFrame:
+def manager_quality(star: Star, default: Decimal = Decimal("0.70")) -> DataFrame:
     """Each employee's manager-quality score in [0, 1], 0.7 when there is none.
 
     A manager's quality is the mean manager-relationship survey score (1-5)
@@ -308,7 +312,7 @@ def manager_quality(star: Star, default: float = 0.7) -> DataFrame:
     """
     rows = star.employee.select("EmployeeID", "ManagerID")
     return lookup_default(rows, manager_quality_by_manager(star), "ManagerID", "manager_quality", default).select(
-        "EmployeeID", "ManagerID", "manager_quality"
+        "EmployeeID", "ManagerID", F.col("manager_quality").cast("decimal(4,2)").alias("manager_quality")
     )
 
 

@@ -8,7 +8,7 @@ recomputes from that table) and keeps every pass reading the same rows.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,25 +33,43 @@ def split_rows(rows: DataFrame, params: ForestParams = ForestParams()) -> DataFr
     return X.stratified_split(rows, test_fraction=params.test_fraction, seed=params.seed)
 
 
+def _training_rows(spark: SparkSession, star: Star, work_dir: str, params: ForestParams) -> DataFrame:
+    """The training rows of the current tables with their split, written once."""
+    return written(spark, split_rows(X.training_table(star), params), f"{work_dir}/training_rows")
+
+
+def _mark(rows: DataFrame) -> DataFrame:
+    """One row that tells whether two sets of training rows are the same."""
+    return rows.agg(F.count("*").alias("rows"), F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38,0)")).alias("digest"))
+
+
+def _fitted(spark: SparkSession, rows: DataFrame, work_dir: str, params: ForestParams) -> ML.ExitModel:
+    model = ML.train_exit_model(rows.where("split = 'train'"), params)
+    model.save(f"{work_dir}/model")
+    _mark(rows).write.mode("overwrite").parquet(f"{work_dir}/fitted_on")
+    return model
+
+
 def fit_on_split(spark: SparkSession, star: Star, work_dir: str, params: ForestParams = ForestParams()):
     """Training rows (written once), their split, and a forest fitted on the training part and saved in ``model``."""
-    rows = written(spark, split_rows(X.training_table(star), params), f"{work_dir}/training_rows")
-    train = rows.where(F.col("split") == "train")
-    test = rows.where(F.col("split") == "test")
-    model = ML.train_exit_model(train, params)
-    model.save(f"{work_dir}/model")
-    return rows, train, test, model
+    rows = _training_rows(spark, star, work_dir, params)
+    model = _fitted(spark, rows, work_dir, params)
+    return rows, rows.where("split = 'train'"), rows.where("split = 'test'"), model
 
 
 def published_on_split(spark: SparkSession, star: Star, work_dir: str, params: ForestParams = ForestParams()):
     """The training rows of the current tables, their split, and the model saved under ``work_dir``.
 
-    The model is fitted first where none is saved yet.
+    The model is fitted where none is saved yet, and again when the tables have changed since: their
+    split is another one then, and rows held out now may have been trained on.
     """
-    if not path_exists(spark, f"{work_dir}/model/preprocessing/_SUCCESS"):
-        return fit_on_split(spark, star, work_dir, params)
-    rows = split_rows(X.training_table(star), params)
-    return rows, rows.where("split = 'train'"), rows.where("split = 'test'"), ML.ExitModel.load(spark, f"{work_dir}/model")
+    rows = _training_rows(spark, star, work_dir, params)
+    mark = f"{work_dir}/fitted_on"
+    if path_exists(spark, f"{mark}/_SUCCESS") and spark.read.parquet(mark).first() == _mark(rows).first():
+        model = ML.ExitModel.load(spark, f"{work_dir}/model")
+    else:
+        model = _fitted(spark, rows, work_dir, params)
+    return rows, rows.where("split = 'train'"), rows.where("split = 'test'"), model
 
 
 def holdout_metrics(spark: SparkSession, model: ML.ExitModel, train: DataFrame, test: DataFrame) -> DataFrame:
@@ -81,39 +99,29 @@ def train_and_publish(spark: SparkSession, star: Star, work_dir: str, params: Fo
     return written(spark, metrics, f"{work_dir}/metrics")
 
 
-def score_latest_version(scored: DataFrame) -> DataFrame:
-    """One score per employee-month: the row of the pay version that started last (then greatest ID)."""
-    w = Window.partitionBy("EmployeeID", "SnapshotDateID").orderBy(F.col("EffectiveDate").desc_nulls_last(), F.col("CompensationID").desc())
-    return scored.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
-
-
 def batch_score(spark: SparkSession, star: Star, model_dir: str, out_dir: str) -> DataFrame:
-    """Score every non-exit employee-month with the saved model; write scores as CSV and counts per tier."""
+    """Score every non-exit employee-month and current pay version with the saved model.
+
+    Writes the scores as CSV and the number of rows per tier.
+    """
     model = ML.ExitModel.load(spark, model_dir)
-    rows = X.training_table(star).where(~F.col("AttritionFlag"))
-    rows = rows.join(
-        star.settled.select("EmploymentSK", "SnapshotDateID"), on="EmploymentSK"
-    ).join(star.current_pay.select("CompensationID", "EffectiveDate"), on="CompensationID")
-    scored = model.score(rows, keep=(*KEYS, "EmployeeID", "SnapshotDateID", "EffectiveDate"))
-    scored = score_latest_version(scored).select(
-        "EmployeeID", "SnapshotDateID", "attrition_probability", M.probability_tier("attrition_probability").alias("risk_tier")
-    )
-    scores = written(spark, scored, f"{out_dir}/scores_table")
+    rows = X.training_table(star, extra=("SnapshotDateID",)).where(~F.col("AttritionFlag"))
+    scored = model.score(rows, keep=(*KEYS, "EmployeeID", "SnapshotDateID")).drop("prediction")
+    scores = written(spark, scored.withColumn("risk_tier", M.probability_tier("attrition_probability")), f"{out_dir}/scores_table")
     write_csv_table(scores, f"{out_dir}/risk_scores_csv")
     scores.groupBy("risk_tier").agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{out_dir}/tier_counts")
     return scores
 
 
 def model_roundtrip(spark: SparkSession, star: Star, work_dir: str, params: ForestParams = ForestParams()) -> DataFrame:
-    """Reload the published model in a new session, and score every training row with both."""
+    """Save the model in use to a folder of its own, reload it in a new session, and score every training row with both."""
     rows, _, _, model = published_on_split(spark, star, work_dir, params)
-    # Both sessions read the same written rows.
-    path = scratch_path(spark, "roundtrip_rows")
-    rows = written(spark, rows, path)
     saved = model.score(rows).select(*KEYS, F.col("attrition_probability").alias("probability_saved"))
+    folder = scratch_path(spark, "saved-model")
+    model.save(folder)
     other = spark.newSession()
-    reloaded = ML.ExitModel.load(other, f"{work_dir}/model")
-    loaded = reloaded.score(other.read.parquet(path)).select(
+    reloaded = ML.ExitModel.load(other, folder)
+    loaded = reloaded.score(other.read.parquet(f"{work_dir}/training_rows")).select(
         *KEYS, F.col("attrition_probability").alias("probability_loaded")
     )
     loaded.write.mode("overwrite").parquet(f"{work_dir}/reloaded_scores")

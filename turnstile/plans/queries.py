@@ -14,6 +14,7 @@ from turnstile.operators import asof, briefs, features, history, joins, measures
 from turnstile.operators import model as model_ops
 from turnstile.operators.early_warning import early_warning_table as early_warning_rows
 from turnstile.plans import catalog, load, modeling, publish, requests
+from turnstile.plans.cross_validation import cross_validate
 from turnstile.plans.early_warning import train_early_warning
 from turnstile.schema import STAR_TABLES
 from turnstile.session import output_path, scratch_path
@@ -275,9 +276,14 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.balanced_weights(train).select("EmploymentSK", "CompensationID", "AttritionFlag", "weight")
 
 
+def published_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job's result for a data folder lies, in every run."""
+    return output_path(spark, f"{name}-{zlib.crc32(data_dir.encode()):08x}")
+
+
 def model_dir(spark: SparkSession, data_dir: str) -> str:
     """Where the exit model of a data folder is published."""
-    return output_path(spark, f"exit-model-{zlib.crc32(data_dir.encode()):08x}")
+    return published_path(spark, data_dir, "exit-model")
 
 
 def published_model(spark: SparkSession, data_dir: str) -> model_ops.ExitModel:
@@ -323,7 +329,11 @@ def early_warning_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_warning_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return train_early_warning(spark, load_star(spark, data_dir), scratch_path(spark, "early-warning"))
+    return train_early_warning(spark, load_star(spark, data_dir), published_path(spark, data_dir, "early-warning"))
+
+
+def exit_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cross_validate(spark, load_star(spark, data_dir), published_path(spark, data_dir, "cross-validation"))
 
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,7 +378,7 @@ def approx_team_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = read_table(spark, data_dir, "fact_employment")
-    store = settle.SettledStore(spark, scratch_path(spark, "settled-store"))
+    store = settle.SettledStore(spark, published_path(spark, data_dir, "settled-fact"))
     return settle.incremental_merge(store, fact, settle.delivery_batches(fact, "quarter"))
 
 
