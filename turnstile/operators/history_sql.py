@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from turnstile.operators.measures_sql import CURRENT_PAY, FACT_SELECT
-from turnstile.operators.reports_sql import AS_OF_SQL, SETTLED_FACT
+from turnstile.operators.reports_sql import AS_OF_SQL, SETTLED_FACT, rate_sql
 
 MONTH_CALENDAR_SQL = """
 WITH b AS (SELECT date_trunc('month', min(FullDate))::DATE AS s, count(*) AS n FROM dim_date),
@@ -127,3 +127,15 @@ SELECT e.EmployeeID, c.CompensationID,
        END AS MonthlySalary
 FROM dim_employee e JOIN {CURRENT_PAY} c ON e.EmployeeID = c.EmployeeID
 """
+
+ATTRITION_REVISION_HISTORY_SQL = f"""
+WITH loads AS (SELECT *, date_trunc('month', LoadedAt)::DATE AS delivery FROM fact_employment),
+shown AS (SELECT DISTINCT SnapshotDateID, delivery FROM loads),
+known AS (
+  SELECT l.*, s.delivery AS delivery_month FROM shown s JOIN loads l ON l.SnapshotDateID = s.SnapshotDateID AND l.delivery <= s.delivery
+  QUALIFY row_number() OVER (PARTITION BY s.delivery, l.EmploymentSK ORDER BY l.LoadedAt DESC) = 1)
+SELECT FullDate AS snapshot_month, DepartmentName, delivery_month, count(*)::BIGINT AS headcount,
+       count(*) FILTER (WHERE AttritionFlag)::BIGINT AS exits, {rate_sql("count(*) FILTER (WHERE AttritionFlag)", "count(*)", 2)} AS attrition_rate_pct
+FROM known k JOIN dim_date d ON k.SnapshotDateID = d.DateID JOIN dim_department p ON k.DepartmentID = p.DepartmentID
+GROUP BY ALL
+"""

@@ -22,6 +22,7 @@ from turnstile.settings import DATA_AS_OF, ServingDefaults
 from turnstile.sources import quality
 from turnstile.sources.star import load_star, read_table
 from turnstile.streaming import settle
+from turnstile.streaming.revisions import RevisionStore
 
 
 # ---------------------------------------------------------------- reports
@@ -382,6 +383,14 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return settle.incremental_merge(store, fact, settle.delivery_batches(fact, "quarter"))
 
 
+def attrition_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact = read_table(spark, data_dir, "fact_employment")
+    store = RevisionStore(spark, published_path(spark, data_dir, "revised-fact"))
+    settle.incremental_merge(store, fact, settle.delivery_batches(fact, "year"))
+    star = load_star(spark, data_dir)
+    return store.history(star.date, star.department)
+
+
 # ---------------------------------------------------------------- lasting tables
 
 

@@ -86,9 +86,13 @@ class SettledStore:
             log = self.spark.read.parquet(self.log_path).where(F.col("SnapshotDateID").isin(months))
             fresh = settle_fact(log.select(*[F.col(c).cast(FACT_EMPLOYMENT[c].dataType) for c in FACT_COLUMNS]))
             by_month(fresh).write.mode("overwrite").options(**_DYNAMIC).partitionBy("SnapshotDateID").parquet(self.settled_path)
+            self.months_changed(months)
         self._mark(batch_id, reached)
         return months
 
+    def months_changed(self, months: list[int]) -> None:
+        """Called when snapshot months have new rows, before the batch counts as merged; for results kept beside the fact."""
+
     def _mark(self, batch_id: int, reached: dt.datetime | None) -> None:
         marker = self.spark.createDataFrame([(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), reached)], _MARKER)
         marker.write.mode("overwrite").parquet(f"{self.progress_path}/batch_id={int(batch_id)}")
