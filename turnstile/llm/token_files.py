@@ -30,7 +30,7 @@ from turnstile.llm.tables import saved, table
 from turnstile.session import scratch_path
 
 MAGIC = {2: b"TOKIDS2\n", 4: b"TOKIDS4\n"}
-#: Words whose ids a task remembers before it starts anew.
+#: Words whose ids a task remembers before it forgets those that it hasn't met for as many other words.
 KNOWN_WORDS = 400_000
 
 
@@ -44,13 +44,16 @@ class WordEncoder:
         self.width = 2 if max(self.tokenizer.get_vocab_size(with_added_tokens=True), end_id + 1) <= 1 << 16 else 4
         self.end = end_id.to_bytes(self.width, "little")
         self.known: dict[str, bytes] = {"": b""}
+        self.earlier: dict[str, bytes] = {}
 
     def serialize(self, texts: list[str]) -> list[bytes]:
         """The serialized ids of each text, closed by the end id."""
         if len(self.known) > KNOWN_WORDS:
-            self.known = {"": b""}
+            self.known, self.earlier = {"": b""}, self.known
         parts = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for p in parts for w in p if w not in self.known})
+        met = {w for p in parts for w in p if w not in self.known}
+        self.known.update((w, self.earlier[w]) for w in met if w in self.earlier)
+        new = [w for w in met if w not in self.earlier]
         kind = f"<u{self.width}"
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[word] = np.array(found.ids, kind).tobytes()
