@@ -122,15 +122,10 @@ class Lattice(dict):
         return ids.astype(np.int32), starts
 
 
-def encode_sampled(vocabulary: Vocabulary, seed: int = 0, sharpness: float = 1.0) -> Callable[[str, str], Column]:
-    """A column function of text and row key that gives the piece ids of a sampled segmentation.
-
-    ``sharpness`` over 1 prefers likely segmentations, below 1 it evens them out. Null texts give
-    null, empty ones an empty list; a null key draws like the key 0.
-    """
+def _encoder(vocabulary: Vocabulary, seed: int, sharpness: float) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """Piece ids of texts by their row keys, with one lattice for all batches of a task."""
     lattices: list[Lattice] = []
 
-    @F.arrow_udf("array<int>")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
         if not lattices:
             lattices.append(Lattice(vocabulary, sharpness))
@@ -154,17 +149,55 @@ def encode_sampled(vocabulary: Vocabulary, seed: int = 0, sharpness: float = 1.0
     return encode
 
 
-def decode(vocabulary: Vocabulary) -> Callable[[str], Column]:
-    """A column function that gives the exact text of piece ids."""
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    known = vocabulary.table()
 
-    @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
-        known = vocabulary.table()
         return pa.array([None if not x.is_valid else b"".join(map(known.__getitem__, x.values.to_numpy().tolist())).decode() for x in ids], pa.string())
 
     return text
 
 
+def encode_sampled(vocabulary: Vocabulary, seed: int = 0, sharpness: float = 1.0) -> Callable[[str, str], Column]:
+    """A column function of text and row key that gives the piece ids of a sampled segmentation.
+
+    ``sharpness`` over 1 prefers likely segmentations, below 1 it evens them out. Null texts give
+    null, empty ones an empty list; a null key draws like the key 0.
+    """
+    encode = _encoder(vocabulary, seed, sharpness)
+
+    @F.arrow_udf("array<int>")
+    def pieces(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        return encode(texts, keys)
+
+    return pieces
+
+
+def decode(vocabulary: Vocabulary) -> Callable[[str], Column]:
+    """A column function that gives the exact text of piece ids."""
+    text = _decoder(vocabulary)
+
+    @F.arrow_udf("string")
+    def texts(ids: pa.Array) -> pa.Array:
+        return text(ids)
+
+    return texts
+
+
+def encode_checked(vocabulary: Vocabulary, seed: int = 0) -> Callable[[str, str], Column]:
+    """Like :func:`encode_sampled`, as a struct of ``pieces`` and ``lossless``: whether decoding them gives the text back."""
+    encode, text = _encoder(vocabulary, seed, 1.0), _decoder(vocabulary)
+
+    @F.arrow_udf("struct<pieces: array<int>, lossless: boolean>")
+    def checked(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        ids = encode(texts, keys)
+        same = [a == b for a, b in zip(text(ids).to_pylist(), texts.to_pylist(), strict=True)]
+        return pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["pieces", "lossless"])
+
+    # It always gives the same, but Spark would run it anew for each field that is used.
+    return checked.asNondeterministic()
+
+
 def sampled_segmentations(documents: DataFrame, vocabulary: Vocabulary, seed: int = 0) -> DataFrame:
     """All rows and columns with the new column ``pieces``, seeded by ``doc_id``."""
     return documents.withColumn("pieces", encode_sampled(vocabulary, seed)("text", F.xxhash64("doc_id")))
@@ -172,6 +205,5 @@ def sampled_segmentations(documents: DataFrame, vocabulary: Vocabulary, seed: in
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled pieces of every document, and whether decoding them gives the text back."""
-    vocabulary = load_vocabulary()
-    encoded = sampled_segmentations(table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", decode(vocabulary)("pieces").eqNullSafe(F.col("text")).alias("lossless"))
+    encoded = table(spark, data_dir, "documents").select("doc_id", encode_checked(load_vocabulary())("text", F.xxhash64("doc_id")).alias("found"))
+    return encoded.select("doc_id", F.size("found.pieces").alias("n_pieces"), "found.pieces", "found.lossless")
