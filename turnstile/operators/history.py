@@ -118,9 +118,10 @@ def calendar_bounds(date: DataFrame) -> tuple[dt.date, dt.date]:
     return row[0], row[1]
 
 
-def snapshot_expand(employee: DataFrame, date: DataFrame, cols: Sequence[str] = ()) -> DataFrame:
+def snapshot_expand(employee: DataFrame, date: DataFrame, cols: Sequence[str] = (), until: str | None = None) -> DataFrame:
     """One row per calendar month start on or after the hire date, with whole calendar months of tenure.
 
+    The column ``until`` may hold each employee's last month; NULL is no end.
     Each employee generates its own months from its first month start on or
     after hire to the calendar's end, then an equi-join to the (broadcast)
     calendar attaches ``DateID``; the work is proportional to the output.
@@ -129,7 +130,8 @@ def snapshot_expand(employee: DataFrame, date: DataFrame, cols: Sequence[str] =
     hire = F.col("HireDate")
     first_month = F.when(F.dayofmonth(hire) == 1, hire).otherwise(F.add_months(F.trunc(hire, "month"), 1))
     start = F.greatest(first_month, F.lit(first))
-    months = F.when(start <= F.lit(last), F.sequence(start, F.lit(last), F.expr("INTERVAL 1 MONTH"))).otherwise(
+    end = F.lit(last) if until is None else F.least(F.col(until), F.lit(last))
+    months = F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).otherwise(
         F.array().cast(T.ArrayType(T.DateType()))
     )
     rows = employee.select("EmployeeID", "HireDate", *cols, F.explode(months).alias("FullDate"))
@@ -268,8 +270,8 @@ def monthly_snapshot(star: Star, default_engagement: str = DEFAULT_ENGAGEMENT) -
     """
     bounds = calendar_bounds(star.date)
     first_exit = star.exit_interview.groupBy("EmployeeID").agg(F.trunc(F.min("ExitDate"), "month").alias("_exit_month"))
-    months = snapshot_expand(star.employee, star.date).join(first_exit, on="EmployeeID", how="left")
-    months = months.where(F.col("_exit_month").isNull() | (F.col("FullDate") <= F.col("_exit_month")))
+    people = star.employee.select("EmployeeID", "HireDate").join(first_exit, on="EmployeeID", how="left")
+    months = snapshot_expand(people, star.date, ["_exit_month"], until="_exit_month")
     scored = star.survey.where(F.col("EngagementScore").isNotNull())
     surveys = asof_by_month(scored, "EmployeeID", "SurveyDate", "SurveyID", ["EngagementScore"], bounds, "_survey")
     pays = asof_by_month(star.compensation, "EmployeeID", "EffectiveDate", "CompensationID", ["PayRate"], bounds, "_version")
