@@ -6,6 +6,7 @@ import pytest
 from oracle import assert_matches_sql
 from pyspark.sql import functions as F
 
+from turnstile.operators.model import roc_auc
 from turnstile.plans import plans_sql as S
 from turnstile.plans import queries as Q
 from turnstile.plans.load import load_star_csv, load_star_tables, read_loaded
@@ -68,3 +69,9 @@ def test_csv_load_gives_the_tables_of_the_parquet_load(spark, small_dir, tmp_pat
         text = [F.nullif(c, F.lit("")).alias(c) if t == "string" else F.col(c) for c, t in want.dtypes]
         got = read_loaded(spark, str(tmp_path / "a"), row.table_name)
         assert got.exceptAll(want.select(*text)).count() == 0 and got.count() == want.count()
+
+
+def test_a_session_that_loaded_tables_can_evaluate_models(spark, small_dir, scratch):
+    load_star_tables(spark, small_dir, scratch)
+    scored = spark.createDataFrame([(1, 0.9), (0, 0.2)], "label int, probability double")
+    assert roc_auc(spark, scored).first().roc_auc == 1.0

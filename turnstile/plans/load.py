@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnstile.schema import STAR_SCHEMAS, STAR_TABLES
+from turnstile.session import observing_session
 from turnstile.sources.files import read_csv_table
 from turnstile.sources.quality import fk_orphans, pk_violations
 from turnstile.sources.star import by_month, read_table, settle_fact
@@ -58,11 +59,12 @@ def load_star_tables(spark: SparkSession, src_dir: str, dst_dir: str) -> DataFra
     loaded tables. A rerun replaces every output.
     """
     counts = []
+    session = observing_session(spark)
     for name in STAR_TABLES:
         # Both counts are taken while the table is written, so each source is read once.
         read, kept = Observation(), Observation()
         rows = F.count(F.lit(1)).alias("rows")
-        raw = read_table(spark, src_dir, name).observe(read, rows)
+        raw = read_table(session, src_dir, name).observe(read, rows)
         write_table(name, reduce_table(name, raw).observe(kept, rows), table_path(dst_dir, name))
         counts.append((name, read.get["rows"], kept.get["rows"]))
     loaded = {name: read_loaded(spark, dst_dir, name) for name in STAR_TABLES}

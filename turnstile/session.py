@@ -51,3 +51,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one run's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def observing_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, for jobs that observe the rows they write.
+
+    Spark can't send a session that has observed anything to its tasks, as some evaluators of
+    Spark ML do; so the caller's session stays as it is.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session

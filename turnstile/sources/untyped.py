@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.session import observing_session
 from turnstile.sources.files import CSV_OPTIONS, csv_headers
 from turnstile.sources.quality import DATE_COLUMNS
 
@@ -79,8 +80,9 @@ def load_untyped(spark: SparkSession, src_dir: str, dst_dir: str, tables: list[s
     counted while the table is written.
     """
     report = []
+    session = observing_session(spark)
     for table in tables:
-        text = read_text_table(spark, f"{src_dir.rstrip('/')}/{table}")
+        text = read_text_table(session, f"{src_dir.rstrip('/')}/{table}")
         types = column_types(text)
         nulls = Observation()
         typed = text.select(*(_cast(name, kind) for name, kind in types.items()))
