@@ -1,9 +1,10 @@
 """Secrets in texts: known formats, and strings whose characters are spread too evenly to be words.
 
-Candidates are long runs of letters, digits and ``+/_=-`` with a digit in them. A window slides
-over each one and keeps a count per character, so that the Shannon entropy of every position
-follows from the one before. What reaches the bound of its character class is reported, unless
-an allow-list knows it: digests named as such, UUIDs and sample keys aren't secrets.
+Candidates are long runs of letters, digits and ``+/_=-``, without the parts that a known format
+covers. A window slides over each one and keeps a count per character, so that the Shannon
+entropy of every position follows from the one before. What reaches the bound of its character
+class is reported, unless an allow-list knows it: words and identifiers, digests named as such,
+UUIDs and sample keys aren't secrets.
 """
 
 from __future__ import annotations
@@ -30,12 +31,17 @@ WINDOW = 20
 CLASSES = (
     (re.compile(r"[0-9]+"), math.inf),
     (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.0),
+    (re.compile(r"[a-z]+|[A-Z]+"), 3.3),
     (re.compile(r"[0-9a-z_-]+|[0-9A-Z_-]+"), 3.6),
     (re.compile(r".+"), 3.8),
 )
 #: Strings that look random but are no secrets (UUIDs, words and short numbers in a row, samples), and words before a string that say the same.
 ALLOWED = re.compile(r"(?:[a-z]+|\d{1,4})(?:[-_/=+](?:[a-z]+|\d{1,4}))+|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|.*example.*|(?:sha\d+|md5)-.*|.*(?:0123456789|abcdefgh).*", re.I | re.S)
 ALLOWED_BEFORE = re.compile(r"(?:sha-?\d+|md5|checksum|digest|commit|uuid|integrity)[\"']?\x20*[:=]?\x20*[\"']?\Z", re.I)
+#: Letters in the cases of words or of an identifier made of words; what has fewer vowels than LEAST_VOWELS isn't readable.
+_WORDS = re.compile(r"[A-Z]+|[a-z]*(?:[A-Z]{1,5}[a-z]{2,}|As|At|By|Id|If|In|Is|My|No|Of|On|Or|To|Up)*[A-Z]{0,5}")
+_VOWELS = re.compile(r"[aeiouy]", re.I)
+LEAST_VOWELS = 0.25
 
 _TERM = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
@@ -58,6 +64,22 @@ def suspicious_span(text: str, bound: float) -> tuple[int, int] | None:
     return None if first is None else (first, last)
 
 
+def _allowed(candidate: str) -> bool:
+    words = candidate.isalpha() and _WORDS.fullmatch(candidate) and len(_VOWELS.findall(candidate)) >= LEAST_VOWELS * len(candidate)
+    return bool(words or ALLOWED.fullmatch(candidate))
+
+
+def _blanked(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """The text with spaces in place of all spans."""
+    out, at = [], 0
+    for start, _, end in sorted(spans):
+        if end > at:
+            start = max(start, at)
+            out += [text[at:start], " " * (end - start)]
+            at = end
+    return "".join(out) + text[at:]
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of all secrets, in order; the kind is a place in KINDS."""
     found = []
@@ -66,14 +88,11 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = list(found)
-    for m in _CANDIDATE.finditer(text):
+    for m in _CANDIDATE.finditer(_blanked(text, found) if found else text):
         candidate = m[0]
-        if not any(c.isdigit() for c in candidate) or any(a < m.end() and m.start() < b for a, _, b in known):
-            continue
         bound = next(bound for characters, bound in CLASSES if characters.fullmatch(candidate))
         span = suspicious_span(candidate, bound)
-        if span and not ALLOWED.fullmatch(candidate) and not ALLOWED_BEFORE.search(text, max(0, m.start() - 24), m.start()):
+        if span and not _allowed(candidate) and not ALLOWED_BEFORE.search(text, max(0, m.start() - 24), m.start()):
             found.append((m.start() + span[0], 3, m.start() + span[1]))
     return sorted(found)
 
