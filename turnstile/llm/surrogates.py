@@ -15,6 +15,7 @@ name is chosen apart for each full name.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import math
 import re
 import unicodedata
@@ -48,22 +49,26 @@ GIVEN = {
 }
 TITLES = {
     "mr": "m", "herr": "m", "señor": "m", "sr": "m", "monsieur": "m", "господин": "m", "г-н": "m",
+    "dr": "n", "prof": "n", "professor": "n", "doctor": "n", "д-р": "n",
     "mrs": "f", "ms": "f", "miss": "f", "frau": "f", "señora": "f", "sra": "f", "madame": "f", "mme": "f", "госпожа": "f", "г-жа": "f",
 }
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_LOCAL = re.compile(r"[\w.+%-]*\Z")
+_IPV6 = re.compile(r"(?<![\w:.])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])")
+_IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _NUMBER = re.compile(
     r"(?<![\w.@+-])(?:"
     r"(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\w)"
     r"|(?P<ssn>\d{3}-\d{2}-\d{4})(?!\w)"
     r"|(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5})(?!\w)"
-    r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|(?:1[ .-]?)?\(\d{3}\) ?\d{3}[ .-]\d{4}|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w)"
+    r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|(?:1[ .-]?)?\(\d{3}\) ?\d{3}[ .-]\d{4}|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}"
+    r"|\(?0\d{2,4}(?:\) ?|[ /-])\d{3,4}[ -]?\d{3,5}|0[1-9](?:[ .]\d\d){4})(?!\w)"
     r")"
 )
 _NAME_WORD = r"[^\W\d_a-zà-ÿа-яα-ω]\w+"
 _NAME = rf"((?:{_NAME_WORD}[ -]){{0,2}}{_NAME_WORD})"
-_PERSON = re.compile(rf"\b(Mrs?|Ms|Miss|Herr|Frau|Señora?|Sra?|Monsieur|Madame|Mme|Г-н|Г-жа|Господин|Госпожа)\b\.? {_NAME}")
+_DEGREE = r"(?:Dr|Prof|Professor|Doctor|Д-р)\b\.?"
+_PERSON = re.compile(rf"\b(Mrs?|Ms|Miss|Herr|Frau|Señora?|Sra?|Monsieur|Madame|Mme|Г-н|Г-жа|Господин|Госпожа|Dr|Prof|Professor|Doctor|Д-р)\b\.? (?:{_DEGREE} )*{_NAME}")
 _LABELLED = re.compile(rf"(?<![^\W\d_] )\b(?:(?:Full |First |Last )?[Nn]ame|Surname|Contact|Signed(?: by)?|Nombre|Nom|Имя): ?{_NAME}")
 _SIGNED = re.compile(rf"\b(?:[Rr]egards|[Ss]incerely|[Yy]ours|[Tt]hanks|[Cc]heers|Grüßen|Grüße|[Ss]aludos|[Aa]tentamente|[Cc]ordialement|уважением)(?: yours)?[,.!]?\s*\n\s*{_NAME}(?=[ \t\r,.]*(?:\n|\Z))")
 _NAME_WORDS = re.compile(_NAME_WORD)
@@ -77,7 +82,10 @@ def _gender(name: str) -> str:
 
 def _people(text: str) -> list[tuple[int, int, str]]:
     """Everyone who is introduced in the text, and all further places with their full name or surname."""
-    found = [(m.start(2), m.end(2), f"person-{TITLES[m[1].lower()]}") for m in _PERSON.finditer(text)]
+    found = []
+    for m in _PERSON.finditer(text):
+        gender = TITLES[m[1].lower()]
+        found.append((m.start(2), m.end(2), f"person-{_gender(m[2]) if gender == 'n' else gender}"))
     known = {tuple(re.split("[ -]", text[start:end].lower())): kind for start, end, kind in reversed(found)}
     for m in (*(_LABELLED.finditer(text) if ":" in text else ()), *(_SIGNED.finditer(text) if "\n" in text else ())):
         kind = known.setdefault(tuple(re.split("[ -]", m[1].lower())), f"person-{_gender(m[1])}")
@@ -100,14 +108,32 @@ def _people(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
+def _is_host_address(text: str) -> bool:
+    """Whether the text is an IPv6 address with three groups or more, which ``::1`` or ``a::b`` in code are not."""
+    try:
+        return len(re.findall("[1-9a-f][0-9a-f]*", ipaddress.IPv6Address(text).compressed)) >= 3
+    except ValueError:
+        return False
+
+
+def _iban_remainder(iban: str) -> int:
+    """The remainder by 97 of an account number without spaces; 1 if its check digits are right."""
+    return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of personal data, in order and without overlaps; a person's kind tells the gender."""
     found = []
     if "@" in text:
         for m in _DOMAIN.finditer(text):
-            local = _LOCAL.search(text, max(0, m.start() - 64), m.start())
-            if local[0]:
-                found.append((local.start(), m.end(), "email"))
+            start = m.start()
+            while start and (text[start - 1].isalnum() or text[start - 1] in "_.+%-"):
+                start -= 1
+            if start < m.start():
+                found.append((start, m.end(), "email"))
+    if ":" in text:
+        found += [(m.start(), m.end(), "ipv6") for m in _IPV6.finditer(text) if _is_host_address(m[0])]
+    found += [(m.start(), m.end(), "iban") for m in _IBAN.finditer(text) if _iban_remainder(m[0].replace(" ", "")) == 1]
     found += [(m.start(), m.end(), m.lastgroup) for m in _NUMBER.finditer(text) if m.lastgroup != "ip" or all(int(x) < 256 for x in m[0].split("."))]
     found += _people(text)
     found.sort(key=lambda entity: (entity[0], -entity[1]))
@@ -121,6 +147,10 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
 
 def canonical(entity: str, kind: str) -> str:
     """What all spellings of one entity share: case, separators and the country code 1 don't count."""
+    if kind == "ipv6":
+        return ipaddress.IPv6Address(entity).compressed
+    if kind == "iban":
+        return entity.replace(" ", "").lower()
     if kind not in ("card", "phone", "ssn"):
         return entity.lower()
     digits = "".join(re.findall(r"\d", entity))
@@ -189,6 +219,19 @@ def surrogate(name: str, kind: str, key: bytes, attempt: int = 0) -> str:
     if kind == "ip":
         number = _permuted(int.from_bytes(bytes(map(int, name.split("."))), "big"), 1 << 16, 1 << 16, key, tweak)
         return ".".join(map(str, number.to_bytes(4, "big"))) + ("." + _scrambled("0" * more, key, f"{tweak}|{name}") if more else "")
+    if kind == "ipv6":
+        # Groups of zeros stay, and no other becomes one, so the short form keeps its shape.
+        groups = name.split(":")
+        spots = [i for i, group in enumerate(groups) if group.strip("0")]
+        number = sum((int(groups[i], 16) - 1) * 65535**n for n, i in enumerate(spots))
+        number = _permuted(number, 65535 ** (len(spots) // 2), 65535 ** (len(spots) - len(spots) // 2), key, f"{tweak}|{len(spots)}")
+        for i in spots:
+            number, group = divmod(number, 65535)
+            groups[i] = f"{group + 1:x}"
+        return ":".join(groups)
+    if kind == "iban":
+        body = _scrambled(_grown(name[4:], more), key, f"{tweak}|{name[:2]}")
+        return f"{name[:2]}{98 - _iban_remainder(f'{name[:2]}00{body}'):02}{body}"
     if kind == "email":
         stem, _, top = name.rpartition(".")
         local, _, host = stem.partition("@")
@@ -229,13 +272,20 @@ def dressed(name: str, entity: str, kind: str) -> str:
     if kind in ("card", "phone", "ssn"):
         digits = iter("1" + name if _has_code_1("".join(re.findall(r"\d", entity)), kind) else name)
         return "".join(next(digits) if c.isdigit() else c for c in entity) + "".join(digits)
+    if kind == "iban":
+        characters = iter(name.upper())
+        return "".join(c if c == " " else next(characters) for c in entity) + "".join(characters)
+    if kind == "ipv6":
+        return name.upper() if re.search("[A-F]", entity) else name
     if kind.startswith("person"):
         return name.upper() if entity.isupper() else re.sub(r"(^|[ -])(\w)", lambda m: m[1] + m[2].upper(), name)
     return "".join(c.upper() if i < len(entity) and entity[i].isupper() else c for i, c in enumerate(name))
 
 
 def _country_digits(entity: str, kind: str) -> int:
-    """Leading digits of a phone number that are its country code."""
+    """Leading digits of a phone number that stay: its country code, or the 0 before an area code."""
+    if kind == "phone" and entity.lstrip("(")[0] == "0":
+        return 1
     m = re.match(r"\+(?!1\D)(\d{1,3})(?=[ .(-])", entity) if kind == "phone" else None
     return len(m[1]) if m else 0
 
@@ -314,9 +364,9 @@ def settle_collisions(entities: DataFrame, key: bytes) -> DataFrame:
 def pseudonymised(documents: DataFrame, key: bytes) -> DataFrame:
     """The same rows and columns with surrogates in ``text``, and ``n_entities``.
 
-    Found are e-mail addresses, IPv4 addresses, phone, card and social security numbers, and
-    people who are named after a title or label or sign the text, with all further mentions. Null texts stay null with 0 entities. A column ``n_entities``
-    of the input is replaced.
+    Found are e-mail and IP addresses, phone, card, account (IBAN) and social security numbers,
+    and people who are named after a title or label or sign the text, with all further mentions.
+    Null texts stay null with 0 entities. A column ``n_entities`` of the input is replaced.
     """
     mark = F.xxhash64("text")
     found = saved(documents.select("text", mark.alias("mark")).mapInArrow(_distinct_entities(key), "mark long, kind string, name string, country int, surrogate string"), "entities")
