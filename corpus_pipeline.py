@@ -25,9 +25,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; rows without an id stay."""
-    dropped = saved(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "duplicates")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """Keep one row of each near-duplicate group, that with the smallest id.
+
+    Rows are told apart by themselves, so repeated and missing ids lose no text and keep no copy.
+    Texts without words have no duplicates and stay.
+    """
+    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
+    groups = saved(groups.join(rows.select("__row", "doc_id"), "__row"), "groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first"))
+    dropped = saved(groups.select("__row").join(first.select("first.__row"), "__row", "left_anti"), "duplicates")
+    return rows.join(dropped, "__row", "left_anti").drop("__row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
