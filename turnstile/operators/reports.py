@@ -90,11 +90,16 @@ def monthly_attrition(star: Star) -> DataFrame:
 def vw_monthly_attrition_by_dept(star: Star) -> DataFrame:
     """Monthly attrition by department with calendar fields and regretted exits."""
     rows = star.settled.select("SnapshotDateID", "DepartmentID", "AttritionFlag", "RegrettedAttritionFlag")
+    return monthly_by_department(rows, star, _counts(regretted_col="regretted_exits"))
+
+
+def monthly_by_department(rows: DataFrame, star: Star, counts: list) -> DataFrame:
+    """Rates by month and department; ``counts`` gives ``headcount``, ``exits`` and ``regretted_exits`` of the rows."""
     rows = with_month(rows, star.date, ["FullDate", "Year", "Month", "MonthName", "FiscalQuarter"])
     rows = with_department(rows, star.department)
     out = rows.groupBy(
         F.col("FullDate").alias("snapshot_month"), "Year", "Month", "MonthName", "FiscalQuarter", "DepartmentName", "DeptTier"
-    ).agg(*_counts(regretted_col="regretted_exits"))
+    ).agg(*counts)
     return out.select(
         "snapshot_month", "Year", "Month", "MonthName", "FiscalQuarter", "DepartmentName", "DeptTier",
         "headcount", "exits", "regretted_exits",
@@ -243,8 +248,12 @@ def _with_manager_names(teams: DataFrame, star: Star, *more: str) -> DataFrame:
 def top_managers(star: Star, min_team: int = MIN_TEAM, k: int = TOP_MANAGERS) -> DataFrame:
     """The ``k`` managers with the highest team exit rate among teams of ``min_team`` or more people."""
     rows = star.settled.where(F.col("ManagerID").isNotNull())
-    teams = rows.groupBy("ManagerID").agg(*_team_measures()).where(F.col("team_size") >= min_team)
-    out = _with_manager_names(teams, star).select(
+    return top_teams(rows.groupBy("ManagerID").agg(*_team_measures()), star, min_team, k)
+
+
+def top_teams(teams: DataFrame, star: Star, min_team: int = MIN_TEAM, k: int = TOP_MANAGERS) -> DataFrame:
+    """The ``k`` managers with the highest exit rate, from one row per team with its size and exits."""
+    out = _with_manager_names(teams.where(F.col("team_size") >= min_team), star).select(
         "manager_id", "manager_name", "manager_level", "team_size", "team_exits", "team_regretted_exits",
         M.rate_pct("team_exits", "team_size", 1).alias("team_attrition_rate_pct"),
     )
@@ -262,6 +271,11 @@ def vw_manager_clustering(star: Star, min_team: int = MIN_TEAM) -> DataFrame:
         *_team_measures(),
         M.exact_mean(F.sum("EngagementScore"), F.count("EngagementScore"), 2, input_scale=2).alias("avg_team_engagement"),
     )
+    return clustered_teams(teams, star, min_team)
+
+
+def clustered_teams(teams: DataFrame, star: Star, min_team: int = MIN_TEAM) -> DataFrame:
+    """The published rows of teams split by department and region, from one row per team."""
     return _with_manager_names(teams.where(F.col("team_size") >= min_team), star, "DepartmentName", "Region").select(
         "manager_id", "manager_name", "manager_level", "DepartmentName", "Region", F.col("team_size").alias("team_headcount"),
         "team_exits", "team_regretted_exits", M.rate_pct("team_exits", "team_size", 1).alias("team_attrition_rate_pct"),

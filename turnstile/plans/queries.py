@@ -22,6 +22,7 @@ from turnstile.settings import DATA_AS_OF, ServingDefaults
 from turnstile.sources import quality
 from turnstile.sources.star import load_star, read_table
 from turnstile.streaming import settle
+from turnstile.streaming.maintained import ReportStore
 from turnstile.streaming.revisions import RevisionStore
 
 
@@ -391,6 +392,30 @@ def attrition_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.history(star.date, star.department)
 
 
+def _report_store(spark: SparkSession, data_dir: str) -> ReportStore:
+    """The maintained reports of a data folder, after merging what was delivered since the last call."""
+    fact = read_table(spark, data_dir, "fact_employment")
+    store = ReportStore(spark, published_path(spark, data_dir, "maintained-reports"))
+    settle.incremental_merge(store, fact, settle.delivery_batches(fact, "year"))
+    return store
+
+
+def maintained_monthly_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report_store(spark, data_dir).monthly_attrition(load_star(spark, data_dir))
+
+
+def maintained_top_managers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report_store(spark, data_dir).top_managers(load_star(spark, data_dir))
+
+
+def maintained_manager_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report_store(spark, data_dir).manager_clustering(load_star(spark, data_dir))
+
+
+def maintained_cost_of_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.vw_cost_of_attrition(_report_store(spark, data_dir).exits(load_star(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- lasting tables
 
 
