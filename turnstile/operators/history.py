@@ -160,6 +160,9 @@ def asof_by_month(events: DataFrame, key: str, event_date: str, event_order: str
     (key, month) by an aggregation with map-side combine, so a key with very
     many events costs one row per month; the per-key window that carries the
     latest event forward then sees at most one row per calendar month.
+
+    Joins with the result are asked to merge sorted rows: the planner measures the events before
+    each becomes a row per month, and would broadcast a grid many times larger than it expects.
     """
     first_month, last_month = months
     payload = F.struct(F.col(event_order).alias(event_order), *[F.col(v).alias(v) for v in values])
@@ -175,7 +178,7 @@ def asof_by_month(events: DataFrame, key: str, event_date: str, event_order: str
     until = F.coalesce(F.add_months(F.lead("_m").over(w), -1), F.lit(last_month))
     spans = monthly.withColumn("_until", until)
     grid = spans.select(key, name, F.explode(F.sequence("_m", "_until", F.expr("INTERVAL 1 MONTH"))).alias("FullDate"))
-    return grid
+    return grid.hint("merge")
 
 
 def asof_join(star: Star, default: str = DEFAULT_ENGAGEMENT) -> DataFrame:
