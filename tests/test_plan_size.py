@@ -9,6 +9,7 @@ import re
 from starfixture import D, employee, fact, make_star, pay
 
 from turnstile.operators.early_warning import early_warning_table
+from turnstile.operators.history import monthly_snapshot
 from turnstile.schema import STAR_TABLES
 from turnstile.sources.star import load_star
 
@@ -36,3 +37,7 @@ def month_joins(df) -> list[str]:
 
 def test_what_was_known_each_month_is_not_broadcast(spark, scratch):
     assert month_joins(early_warning_table(small_star(spark, scratch))) == ["SortMergeJoin"] * 2
+
+
+def test_snapshot_months_are_not_broadcast(spark, scratch):
+    assert month_joins(monthly_snapshot(small_star(spark, scratch))) == ["SortMergeJoin"] * 2
