@@ -10,6 +10,7 @@ from starfixture import D, employee, fact, make_star, pay
 
 from turnstile.operators.early_warning import early_warning_table
 from turnstile.operators.history import monthly_snapshot
+from turnstile.operators.reports import approx_team_size
 from turnstile.schema import STAR_TABLES
 from turnstile.sources.star import load_star
 
@@ -41,3 +42,11 @@ def test_what_was_known_each_month_is_not_broadcast(spark, scratch):
 
 def test_snapshot_months_are_not_broadcast(spark, scratch):
     assert month_joins(monthly_snapshot(small_star(spark, scratch))) == ["SortMergeJoin"] * 2
+
+
+def test_a_task_sketches_only_its_own_managers(spark, scratch):
+    teams = approx_team_size(small_star(spark, scratch))
+    lines = plan(teams)
+    sketch = next(i for i, line in enumerate(lines) if "partial_approx_count_distinct" in line)
+    assert lines[sketch + 1].startswith("Exchange hashpartitioning(ManagerID")
+    assert [tuple(r) for r in teams.collect()] == [(1, 2)]
