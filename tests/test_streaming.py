@@ -95,3 +95,20 @@ def test_streaming_monthly_attrition_equals_batch(spark, small_dir, scratch):
     streamed = stream_monthly_attrition(spark, star, f"{scratch}/source", f"{scratch}/run", files_per_batch=8)
     assert_matches_sql(streamed, MONTHLY_ATTRITION_SQL, small_dir)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, monthly_attrition(star).collect()))
+
+
+def test_waiting_files_are_merged_together(spark, small_dir, scratch):
+    fact = read_table(spark, small_dir, "fact_employment")
+    fact.repartition(6).write.parquet(f"{scratch}/source")
+    store = SettledStore(spark, f"{scratch}/store")
+    settle_stream(spark, f"{scratch}/source", store, f"{scratch}/ckpt")
+    assert store.merged_batches() == {0}
+    assert_matches_sql(store.settled(), SETTLED_SQL, small_dir)
+
+
+def test_a_first_delivery_without_rows_changes_nothing(spark, small_dir, scratch):
+    fact = read_table(spark, small_dir, "fact_employment")
+    store = SettledStore(spark, f"{scratch}/store")
+    assert store.merge(fact.where("EmploymentSK is null"), 0) == []
+    store.merge(fact, 1)
+    assert_matches_sql(store.settled(), SETTLED_SQL, small_dir)

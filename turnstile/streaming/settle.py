@@ -32,7 +32,11 @@ from turnstile.schema import FACT_COLUMNS, FACT_EMPLOYMENT
 from turnstile.session import path_exists
 from turnstile.sources.star import by_month, settle_fact
 
+#: Size of the delivered files that a stream merges at once.
+BYTES_PER_BATCH = 1 << 30
+
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+_LOG = T.StructType([*FACT_EMPLOYMENT.fields, T.StructField("batch_id", T.LongType())])
 _MARKER = T.StructType([T.StructField("merged_at", T.TimestampType()), T.StructField("reached", T.TimestampType())])
 
 
@@ -78,13 +82,10 @@ class SettledStore:
         """
         rows = batch.select(*FACT_COLUMNS).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         by_month(rows).write.mode("overwrite").options(**_DYNAMIC).partitionBy("SnapshotDateID", "batch_id").parquet(self.log_path)
-        months = sorted(
-            r[0] for r in self.spark.read.parquet(self.log_path).where(F.col("batch_id") == batch_id)
-            .select("SnapshotDateID").distinct().collect()
-        )
+        log = self.spark.read.schema(_LOG).parquet(self.log_path)
+        months = sorted(r[0] for r in log.where(F.col("batch_id") == batch_id).select("SnapshotDateID").distinct().collect())
         if months:
-            log = self.spark.read.parquet(self.log_path).where(F.col("SnapshotDateID").isin(months))
-            fresh = settle_fact(log.select(*[F.col(c).cast(FACT_EMPLOYMENT[c].dataType) for c in FACT_COLUMNS]))
+            fresh = settle_fact(log.where(F.col("SnapshotDateID").isin(months)).select(*FACT_COLUMNS))
             by_month(fresh).write.mode("overwrite").options(**_DYNAMIC).partitionBy("SnapshotDateID").parquet(self.settled_path)
             self.months_changed(months)
         self._mark(batch_id, reached)
@@ -143,15 +144,19 @@ def incremental_merge(store: SettledStore, deliveries: DataFrame, batches, stop_
 
 
 def settle_stream(spark: SparkSession, source_dir: str, store: SettledStore, checkpoint: str,
-                  files_per_batch: int = 1, on_batch=None) -> None:
+                  files_per_batch: int | None = None, on_batch=None) -> None:
     """Read fact deliveries from ``source_dir`` as a stream and merge each micro-batch into ``store``.
 
     Runs until every file now in the folder is processed (``availableNow``);
     a restart with the same ``checkpoint`` continues with files not yet
     processed. ``on_batch(months)`` is called after each merge with the
     snapshot months the batch touched.
+
+    A merge rewrites whole months, so waiting files are merged together, up to ``BYTES_PER_BATCH``;
+    ``files_per_batch`` limits their number instead.
     """
-    stream = spark.readStream.schema(FACT_EMPLOYMENT).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    stream = spark.readStream.schema(FACT_EMPLOYMENT).options(**limit).parquet(source_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         months = store.merge(batch, batch_id)
