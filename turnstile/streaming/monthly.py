@@ -35,7 +35,7 @@ def read_report(spark: SparkSession, report_path: str) -> DataFrame:
     return out.orderBy("snapshot_month", F.col("attrition_rate_pct").desc_nulls_last(), "DepartmentName")
 
 
-def stream_monthly_attrition(spark: SparkSession, star: Star, source_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_monthly_attrition(spark: SparkSession, star: Star, source_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream deliveries from ``source_dir`` into a settled store under ``root`` and keep the report current.
 
     ``star`` supplies the calendar and department tables. Restarting with
