@@ -6,11 +6,14 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import functions as F
 from starfixture import D, employee, fact, make_star, pay
 
+from turnstile.operators.briefs import latest_profiles
 from turnstile.operators.early_warning import early_warning_table
 from turnstile.operators.history import monthly_snapshot
 from turnstile.operators.reports import approx_team_size
+from turnstile.plans.requests import requested_prompts
 from turnstile.schema import STAR_TABLES
 from turnstile.sources.star import load_star
 
@@ -50,3 +53,15 @@ def test_a_task_sketches_only_its_own_managers(spark, scratch):
     sketch = next(i for i, line in enumerate(lines) if "partial_approx_count_distinct" in line)
     assert lines[sketch + 1].startswith("Exchange hashpartitioning(ManagerID")
     assert [tuple(r) for r in teams.collect()] == [(1, 2)]
+
+
+def test_prompts_are_written_for_requests_alone(spark, scratch):
+    star = small_star(spark, scratch)
+    profiles = latest_profiles(star).withColumn("probability_pct", F.lit(10))
+    requests = spark.createDataFrame([(1, 2, "summary"), (2, 9, "summary")], "RequestID long, EmployeeID long, Action string")
+    asked = requested_prompts(star, requests, profiles)
+    lines = plan(asked)
+    texts = [i for i, line in enumerate(lines) if "You are" in line]
+    assert texts and max(texts) < next(i for i, line in enumerate(lines) if re.match(r"\w+Join ", line))
+    found = {r.RequestID: r for r in asked.collect()}
+    assert "Person 2" in found[1].prompt and found[2].prompt is None and found[2].flags_on is None
