@@ -147,3 +147,8 @@ def test_metrics_on_hand_built_scores(spark):
     assert report["accuracy"].f1 == pytest.approx(0.6) and report["accuracy"].precision is None
     empty = spark.createDataFrame([(0, 0.1, 0)], "label int, probability double, prediction int")
     assert ML.roc_auc(spark, empty).first().roc_auc is None
+
+
+def test_forest_tasks_grow_with_the_rows():
+    assert [ML.layout_tasks(n) for n in (0, 49_999, 50_000, 1_150_000, 20_000_000, 40_000_000)] == [1, 1, 2, 24, 24, 41]
+    assert not ML.forest_estimator(ForestParams()).getCacheNodeIds()
