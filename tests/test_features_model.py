@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 from oracle import assert_matches_sql
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from turnstile.operators import features as X
@@ -152,3 +153,20 @@ def test_metrics_on_hand_built_scores(spark):
 def test_forest_tasks_grow_with_the_rows():
     assert [ML.layout_tasks(n) for n in (0, 49_999, 50_000, 1_150_000, 20_000_000, 40_000_000)] == [1, 1, 2, 24, 24, 41]
     assert not ML.forest_estimator(ForestParams()).getCacheNodeIds()
+
+
+def test_a_forest_is_grown_in_parts_that_all_vote(spark, scratch, monkeypatch):
+    rows = spark.range(400).selectExpr("cast(id % 7 < 2 as double) AS label", "1.0D AS weight", "cast(id % 7 + id % 3 AS double) AS x", "cast(id % 5 AS double) AS y")
+    data = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(rows).coalesce(1)
+    grown, estimator = [], ML.forest_estimator
+    monkeypatch.setattr(ML, "TREES_AT_ONCE", 2)
+    monkeypatch.setattr(ML, "forest_estimator", lambda params: grown.append(params) or estimator(params))
+    forest = ML.fit_forest(data, ForestParams(num_trees=5, max_depth=3))
+    assert [p.num_trees for p in grown] == [2, 2, 1] and len({p.seed for p in grown}) == 3
+    assert forest.getNumTrees == len(forest.trees) == 5
+
+    forest.save(f"{scratch}/forest")
+    for model in (forest, type(forest).load(f"{scratch}/forest")):
+        for row in model.transform(data).limit(20).collect():
+            votes = [tree.predictProbability(row.features)[1] for tree in forest.trees]
+            assert row.probability[1] == pytest.approx(sum(votes) / 5)
