@@ -16,6 +16,7 @@ from turnstile.operators.reports import approx_team_size
 from turnstile.plans.requests import requested_prompts
 from turnstile.schema import STAR_TABLES
 from turnstile.sources.star import load_star
+from turnstile.streaming.settle import settle_log
 
 
 def plan(df) -> list[str]:
@@ -65,3 +66,16 @@ def test_prompts_are_written_for_requests_alone(spark, scratch):
     assert texts and max(texts) < next(i for i, line in enumerate(lines) if re.match(r"\w+Join ", line))
     found = {r.RequestID: r for r in asked.collect()}
     assert "Person 2" in found[1].prompt and found[2].prompt is None and found[2].flags_on is None
+
+
+def test_rows_delivered_once_are_settled_where_they_are(spark, scratch):
+    rows = small_star(spark, scratch).fact
+    again = rows.where("EmploymentSK = 101").withColumn("LoadedAt", F.expr("LoadedAt + interval 1 day")).withColumn("TenureMonths", F.lit(99))
+    rows.unionByName(again).unionByName(again).write.parquet(f"{scratch}/log")
+    settled = settle_log(spark.read.schema(rows.schema).parquet(f"{scratch}/log"))
+    lines = plan(settled)
+    once = next(i for i, line in enumerate(lines) if "LeftAnti" in line)
+    compared = next(i for i, line in enumerate(lines) if line.startswith("Window "))
+    assert once < compared and not any(line.startswith("Exchange") for line in lines[once:compared])
+    found = {r["EmploymentSK"]: r["TenureMonths"] for r in settled.collect()}
+    assert settled.count() == len(found) == rows.count() and [k for k, v in found.items() if v == 99] == [101]

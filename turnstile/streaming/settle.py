@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnstile.schema import FACT_COLUMNS, FACT_EMPLOYMENT
-from turnstile.session import path_exists
+from turnstile.session import path_exists, scratch_path
 from turnstile.sources.star import by_month, settle_fact
 
 #: Size of the delivered files that a stream merges at once.
@@ -40,6 +40,19 @@ _LOG = T.StructType([*FACT_EMPLOYMENT.fields, T.StructField("batch_id", T.LongTy
 _MARKER = T.StructType([T.StructField("merged_at", T.TimestampType()), T.StructField("reached", T.TimestampType())])
 
 
+def settle_log(log: DataFrame) -> DataFrame:
+    """As :func:`settle_fact`, for a stored log, whose rows lie by month already.
+
+    Most keys are delivered once, and their rows stay in the tasks that read them. Only the keys are
+    counted in a shuffle; the rows of those delivered again are then brought together and compared.
+    """
+    path = scratch_path(log.sparkSession, "delivered-again")
+    log.groupBy(F.col("EmploymentSK").alias("key")).count().where("count > 1").select("key").write.parquet(path)
+    again = log.sparkSession.read.schema("key long").parquet(path)
+    same = F.col("EmploymentSK").eqNullSafe(F.col("key"))
+    return log.join(again, same, "left_anti").unionByName(settle_fact(log.join(again, same, "left_semi")))
+
+
 class SettledStore:
     """The delivery log, the settled fact and the merge progress under ``root``."""
 
@@ -85,8 +98,8 @@ class SettledStore:
         log = self.spark.read.schema(_LOG).parquet(self.log_path)
         months = sorted(r[0] for r in log.where(F.col("batch_id") == batch_id).select("SnapshotDateID").distinct().collect())
         if months:
-            fresh = settle_fact(log.where(F.col("SnapshotDateID").isin(months)).select(*FACT_COLUMNS))
-            by_month(fresh).write.mode("overwrite").options(**_DYNAMIC).partitionBy("SnapshotDateID").parquet(self.settled_path)
+            fresh = settle_log(log.where(F.col("SnapshotDateID").isin(months)).select(*FACT_COLUMNS))
+            fresh.write.mode("overwrite").options(**_DYNAMIC).partitionBy("SnapshotDateID").parquet(self.settled_path)
             self.months_changed(months)
         self._mark(batch_id, reached)
         return months
