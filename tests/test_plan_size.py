@@ -16,6 +16,7 @@ from turnstile.operators.reports import approx_team_size
 from turnstile.plans.requests import requested_prompts
 from turnstile.schema import STAR_TABLES
 from turnstile.sources.star import load_star
+from turnstile.streaming.maintained import team_parts
 from turnstile.streaming.settle import settle_log
 
 
@@ -79,3 +80,8 @@ def test_rows_delivered_once_are_settled_where_they_are(spark, scratch):
     assert once < compared and not any(line.startswith("Exchange") for line in lines[once:compared])
     found = {r["EmploymentSK"]: r["TenureMonths"] for r in settled.collect()}
     assert settled.count() == len(found) == rows.count() and [k for k, v in found.items() if v == 99] == [101]
+
+
+def test_teams_of_a_month_are_shuffled_once(spark, scratch):
+    (shuffle,) = [line for line in plan(team_parts(small_star(spark, scratch).fact)) if line.startswith("Exchange")]
+    assert re.match(r"Exchange hashpartitioning\(SnapshotDateID#\w+, block#", shuffle)

@@ -27,16 +27,25 @@ from turnstile.streaming.settle import SettledStore
 _SUMS = ("headcount", "team_exits", "team_regretted_exits", "engagement", "engaged")
 
 
+#: Parts of a month that different tasks add up.
+BLOCKS = 16
+
+
 def team_parts(rows: DataFrame) -> DataFrame:
-    """Counts and member bitmaps per snapshot month, manager, department and store; rows without a manager too."""
-    return rows.groupBy("SnapshotDateID", "ManagerID", "DepartmentID", "StoreID", F.shiftright("EmployeeID", 6).alias("word")).agg(
+    """Counts and member bitmaps per snapshot month, manager, department and store; rows without a manager too.
+
+    One shuffle adds them up and leaves each month in ``BLOCKS`` tasks at most, ready to be written by month.
+    """
+    word = F.shiftright("EmployeeID", 6)
+    rows = rows.withColumn("word", word).withColumn("block", F.pmod("word", F.lit(BLOCKS))).repartition("SnapshotDateID", "block")
+    return rows.groupBy("SnapshotDateID", "block", "ManagerID", "DepartmentID", "StoreID", "word").agg(
         F.bit_or(F.expr("shiftleft(1L, cast(pmod(EmployeeID, 64) as int))")).alias("members"),
         F.count(F.lit(1)).alias("headcount"),
         F.count_if("AttritionFlag").alias("team_exits"),
         F.count_if("RegrettedAttritionFlag").alias("team_regretted_exits"),
         F.sum("EngagementScore").alias("engagement"),
         F.count("EngagementScore").alias("engaged"),
-    )
+    ).drop("block")
 
 
 def merged_teams(parts: DataFrame, *keys: str) -> DataFrame:
@@ -59,8 +68,8 @@ class ReportStore(SettledStore):
         # An otherwise empty row per month: a month whose last exit was taken back is replaced as well.
         marks = self.spark.createDataFrame([(m,) for m in months], "SnapshotDateID long")
         left = rows.where("AttritionFlag").unionByName(marks, allowMissingColumns=True)
-        for table, path in ((left, self.exits_path), (team_parts(rows), self.teams_path)):
-            table.hint("rebalance", "SnapshotDateID").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("SnapshotDateID").parquet(path)
+        for table, path in ((left.hint("rebalance", "SnapshotDateID"), self.exits_path), (team_parts(rows), self.teams_path)):
+            table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("SnapshotDateID").parquet(path)
 
     def exits(self, star: Star) -> Star:
         """The star with the stored exits as its fact, for every report that counts exits only."""
