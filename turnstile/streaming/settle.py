@@ -35,7 +35,7 @@ from turnstile.sources.star import by_month, settle_fact
 #: Size of the delivered files that a stream merges at once.
 BYTES_PER_BATCH = 1 << 30
 
-_DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+_DYNAMIC = {"partitionOverwriteMode": "dynamic", "compression": "zstd"}
 _LOG = T.StructType([*FACT_EMPLOYMENT.fields, T.StructField("batch_id", T.LongType())])
 _MARKER = T.StructType([T.StructField("merged_at", T.TimestampType()), T.StructField("reached", T.TimestampType())])
 
