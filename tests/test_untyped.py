@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from turnstile.sources import untyped
 from turnstile.sources.untyped import load_untyped
 
 
@@ -32,3 +33,18 @@ def test_every_column_is_kept_with_the_type_of_its_fields(spark, tmp_path):
     assert rows[1].long == Decimal("9223372036854775808")
     assert rows[1].seen == dt.datetime(2024, 1, 5, 10, 0, 0, 123456)
     assert (rows[1].padded, rows[1].flag, rows[-3].flag) == (" 7", True, False)
+
+
+def test_all_rows_are_tested_only_for_the_types_that_the_first_ones_leave(spark, monkeypatch):
+    n = 3 * untyped.FIRST_ROWS
+    rows = spark.range(n, numPartitions=1).selectExpr(
+        "string(id) id", "concat(id, 'x') name", "string(id / 4) share", "'2024-01-05' day",
+        f"if(id < {n - 1}, string(id), '0.25') late", f"if(id < {n - 1}, string(id), 'none') note", "string(null) empty",
+    )
+    passes, fits = [], untyped._fits
+    monkeypatch.setattr(untyped, "_fits", lambda text, kinds: passes.append(kinds) or fits(text, kinds))
+    types = untyped.column_types(rows)
+    assert types == {"id": "bigint", "name": "string", "share": "decimal(5,2)", "day": "date", "late": "decimal(6,2)", "note": "string", "empty": "string"}
+    assert list(types) == rows.columns
+    assert passes[1] == {"id": ["bigint"], "share": ["decimal"], "day": ["date"], "late": ["bigint"], "note": ["bigint"], "empty": ["boolean"]}
+    assert passes[2] == {"late": ["decimal"], "note": ["decimal"]}

@@ -12,6 +12,10 @@ from turnstile.sources.files import CSV_OPTIONS, csv_headers
 from turnstile.sources.quality import DATE_COLUMNS
 
 _DATES = {name.lower() for name in DATE_COLUMNS}
+#: The types that fields are tested for, from the narrowest on.
+_KINDS = ("boolean", "bigint", "decimal", "date", "timestamp")
+#: Rows that are looked at before all are.
+FIRST_ROWS = 1_000
 #: What a field of each type looks like, from the narrowest type on; text fits all else.
 _NUMBER = r"^-?(\d+\.?\d*|\.\d+)$"
 _WHOLE = r"^-?\d+$"
@@ -35,17 +39,11 @@ def _named(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
-def column_types(text: DataFrame) -> dict[str, str]:
-    """The first type that all fields of each column fit: boolean, bigint, decimal, date, timestamp or string.
-
-    All columns are judged in one pass. A number must fit 64 bits to be a ``bigint`` and 38 digits to
-    be a ``decimal``, which gets as many places as the longest field. A column without a value is text.
-    Columns that are known to hold dates are dates, whatever stands in them.
-    """
+def _fits(text: DataFrame, kinds: dict[str, list[str]]) -> dict[str, dict]:
+    """Whether all fields of each column fit each of its ``kinds`` (None without a field), and the digits of its numbers; in one pass."""
     checks = []
-    for k, name in enumerate(text.columns):
+    for k, (name, tested) in enumerate(kinds.items()):
         c = _named(name)
-        whole, places = F.length(F.regexp_extract(c, r"^-?0*(\d*)", 1)), F.length(F.regexp_extract(c, r"\.(\d*)$", 1))
         fits = {
             "boolean": F.lower(c).isin("true", "false"),
             "bigint": c.rlike(_WHOLE) & c.try_cast("bigint").isNotNull(),
@@ -53,17 +51,38 @@ def column_types(text: DataFrame) -> dict[str, str]:
             "date": c.rlike(_DAY) & F.try_to_date(c, "yyyy-MM-dd").isNotNull(),
             "timestamp": c.rlike(_MOMENT) & c.try_cast("timestamp").isNotNull(),
         }
-        judged = [F.bool_and(F.when(c.isNotNull(), test)).alias(kind) for kind, test in fits.items()]
-        checks.append(F.struct(*judged, F.max(whole).alias("whole"), F.max(places).alias("places")).alias(f"_{k}"))
-    found = text.agg(*checks).first()
-    types = {}
-    for k, name in enumerate(text.columns):
-        seen = found[f"_{k}"]
-        kind = next((kind for kind in ("boolean", "bigint", "decimal", "date", "timestamp") if seen[kind]), "string")
-        if kind == "decimal":
-            kind = f"decimal({max(seen['whole'] + seen['places'], 1)},{seen['places']})" if seen["whole"] + seen["places"] <= 38 else "string"
-        types[name] = "date" if name.lower() in _DATES else kind
-    return types
+        judged = [F.bool_and(F.when(c.isNotNull(), fits[kind])).alias(kind) for kind in tested]
+        if "decimal" in tested:
+            whole, places = F.length(F.ltrim(F.substring_index(c, ".", 1), F.lit("-0"))), F.length(c) - F.instr(c, ".")
+            judged += [F.max(whole).alias("whole"), F.max(F.when(F.contains(c, F.lit(".")), places).when(c.isNotNull(), 0)).alias("places")]
+        checks.append(F.struct(*judged).alias(f"_{k}"))
+    found = text.agg(*checks).first() if checks else ()
+    return {name: seen.asDict() for name, seen in zip(kinds, found, strict=True)}
+
+
+def column_types(text: DataFrame) -> dict[str, str]:
+    """The first type that all fields of each column fit: boolean, bigint, decimal, date, timestamp or string.
+
+    The first rows rule out most types. All rows are then tested for the narrowest type left, in one
+    pass, and a second one is made for columns that don't fit it. A number must fit 64 bits to be
+    a ``bigint`` and 38 digits to be a ``decimal``, which gets as many places as the longest field. A
+    column without a value is text. Columns that are known to hold dates are dates, whatever stands in them.
+    """
+    types = {name: "date" for name in text.columns if name.lower() in _DATES}
+    left = {name: list(_KINDS) for name in text.columns if name not in types}
+    for name, seen in _fits(text.limit(FIRST_ROWS), left).items():
+        left[name] = [kind for kind in _KINDS if seen[kind] is not False]
+    for most in (1, len(_KINDS)):
+        tested = {name: kinds[:most] for name, kinds in left.items() if kinds and name not in types}
+        for name, seen in _fits(text, tested).items():
+            kind = next((kind for kind in tested[name] if seen[kind]), None)
+            left[name] = left[name][most:] if seen[tested[name][0]] is not None else []
+            if kind == "decimal":
+                digits = seen["whole"] + seen["places"]
+                kind = f"decimal({max(digits, 1)},{seen['places']})" if digits <= 38 else "string"
+            if kind:
+                types[name] = kind
+    return {name: types.get(name, "string") for name in text.columns}
 
 
 def _cast(name: str, kind: str) -> Column:
