@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+
 import pytest
 from oracle import assert_matches_sql
 from pyspark.sql import functions as F
@@ -58,6 +60,12 @@ def test_csv_columns_are_found_by_name_in_each_file(spark, tmp_path):
         read_csv_table(spark, str(tmp_path), DIM_DEPARTMENT)
 
 
+def test_csv_extracts_may_be_compressed(spark, tmp_path):
+    with gzip.open(tmp_path / "a.csv.gz", "wt") as out:
+        out.write('DeptTier,DepartmentName,DepartmentID\nMid,"Toys\nand games",7\n')
+    assert [tuple(r) for r in read_csv_table(spark, str(tmp_path), DIM_DEPARTMENT).collect()] == [(7, "Toys\nand games", "Mid")]
+
+
 def test_csv_load_gives_the_tables_of_the_parquet_load(spark, small_dir, tmp_path):
     for name, schema in STAR_SCHEMAS.items():
         write_csv_table(read_table(spark, small_dir, name).select(*reversed(schema.fieldNames())), str(tmp_path / "csv" / name))

@@ -18,7 +18,8 @@ from turnstile.schema import STAR_SCHEMAS, STAR_TABLES
 from turnstile.session import observing_session
 from turnstile.sources.files import read_csv_table
 from turnstile.sources.quality import fk_orphans, pk_violations
-from turnstile.sources.star import by_month, read_table, settle_fact
+from turnstile.sources.star import by_month, read_table
+from turnstile.streaming.settle import settle_log
 
 LOAD_REPORT = T.StructType(
     [
@@ -33,17 +34,10 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def reduce_table(name: str, df: DataFrame) -> DataFrame:
-    """Keep each distinct row once; for the fact, keep the latest delivery per ``EmploymentSK``."""
-    if name == "fact_employment":
-        return settle_fact(df)
-    return df.dropDuplicates()
-
-
 def write_table(name: str, df: DataFrame, path: str) -> None:
     if name == "fact_employment":
         df = by_month(df)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
 def read_loaded(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,11 +55,16 @@ def load_star_tables(spark: SparkSession, src_dir: str, dst_dir: str) -> DataFra
     counts = []
     session = observing_session(spark)
     for name in STAR_TABLES:
-        # Both counts are taken while the table is written, so each source is read once.
         read, kept = Observation(), Observation()
         rows = F.count(F.lit(1)).alias("rows")
-        raw = read_table(session, src_dir, name).observe(read, rows)
-        write_table(name, reduce_table(name, raw).observe(kept, rows), table_path(dst_dir, name))
+        raw = read_table(session, src_dir, name)
+        if name == "fact_employment":
+            # Its few restated rows are found by their keys; Parquet files know how many rows they hold.
+            write_table(name, settle_log(raw).observe(kept, rows), table_path(dst_dir, name))
+            counts.append((name, raw.count(), kept.get["rows"]))
+            continue
+        # Both counts are taken while the table is written, so the source is read once.
+        write_table(name, raw.observe(read, rows).dropDuplicates().observe(kept, rows), table_path(dst_dir, name))
         counts.append((name, read.get["rows"], kept.get["rows"]))
     loaded = {name: read_loaded(spark, dst_dir, name) for name in STAR_TABLES}
     pk_violations(loaded).write.mode("overwrite").parquet(table_path(dst_dir, "_keys/pk_violations"))
@@ -82,7 +81,7 @@ def load_star_csv(spark: SparkSession, src_dir: str, dst_dir: str) -> DataFrame:
     """
     typed = table_path(dst_dir, "_typed")
     for name, schema in STAR_SCHEMAS.items():
-        read_csv_table(spark, table_path(src_dir, name), schema).write.mode("overwrite").parquet(f"{typed}/{name}.parquet")
+        read_csv_table(spark, table_path(src_dir, name), schema).write.mode("overwrite").option("compression", "zstd").parquet(f"{typed}/{name}.parquet")
     report = load_star_tables(spark, typed, dst_dir)
     nulls = []
     for name in STAR_TABLES:

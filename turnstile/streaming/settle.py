@@ -34,6 +34,8 @@ from turnstile.sources.star import by_month, settle_fact
 
 #: Size of the delivered files that a stream merges at once.
 BYTES_PER_BATCH = 1 << 30
+#: Up to so many keys delivered again, every task holds them all; with more, rows are matched with them in a shuffle.
+MOST_KEYS_HELD = 3_000_000
 
 _DYNAMIC = {"partitionOverwriteMode": "dynamic", "compression": "zstd"}
 _LOG = T.StructType([*FACT_EMPLOYMENT.fields, T.StructField("batch_id", T.LongType())])
@@ -41,16 +43,19 @@ _MARKER = T.StructType([T.StructField("merged_at", T.TimestampType()), T.StructF
 
 
 def settle_log(log: DataFrame) -> DataFrame:
-    """As :func:`settle_fact`, for a stored log, whose rows lie by month already.
+    """As :func:`settle_fact`, for stored rows.
 
     Most keys are delivered once, and their rows stay in the tasks that read them. Only the keys are
     counted in a shuffle; the rows of those delivered again are then brought together and compared.
     """
     path = scratch_path(log.sparkSession, "delivered-again")
-    log.groupBy(F.col("EmploymentSK").alias("key")).count().where("count > 1").select("key").write.parquet(path)
+    log.groupBy(F.col("EmploymentSK").alias("key")).count().where("count > 1 and key is not null").select("key").write.parquet(path)
     again = log.sparkSession.read.schema("key long").parquet(path)
-    same = F.col("EmploymentSK").eqNullSafe(F.col("key"))
-    return log.join(again, same, "left_anti").unionByName(settle_fact(log.join(again, same, "left_semi")))
+    if again.count() <= MOST_KEYS_HELD:
+        again = F.broadcast(again)
+    same, unnamed = F.col("EmploymentSK") == F.col("key"), F.col("EmploymentSK").isNull()
+    compared = log.join(again, same, "left_semi").unionByName(log.where(unnamed))
+    return log.where(~unnamed).join(again, same, "left_anti").unionByName(settle_fact(compared))
 
 
 class SettledStore:
