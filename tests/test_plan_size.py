@@ -13,6 +13,7 @@ from turnstile.operators.briefs import latest_profiles
 from turnstile.operators.early_warning import early_warning_table
 from turnstile.operators.history import monthly_snapshot
 from turnstile.operators.reports import approx_team_size
+from turnstile.plans.publish import settled_table
 from turnstile.plans.requests import requested_prompts
 from turnstile.schema import STAR_TABLES
 from turnstile.sources.star import load_star
@@ -85,3 +86,18 @@ def test_rows_delivered_once_are_settled_where_they_are(spark, scratch):
 def test_teams_of_a_month_are_shuffled_once(spark, scratch):
     (shuffle,) = [line for line in plan(team_parts(small_star(spark, scratch).fact)) if line.startswith("Exchange")]
     assert re.match(r"Exchange hashpartitioning\(SnapshotDateID#\w+, block#", shuffle)
+
+
+def test_rows_delivered_once_stay_there_however_small_broadcast_tables_must_be(spark, scratch):
+    fact = small_star(spark, scratch).fact
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert not any(line.startswith("SortMergeJoin") for line in plan(settle_log(fact)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_reports_read_the_months_of_an_employee_together(spark, scratch):
+    settled = settled_table(spark, small_star(spark, scratch), f"{scratch}/settled").settled
+    assert [r["EmployeeID"] for r in settled.collect()] == [1, 1, 1, 2, 2, 2, 3, 3, 3]
